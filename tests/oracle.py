@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import math
+from decimal import Decimal
 import os
 from datetime import date, datetime
 
@@ -24,6 +25,8 @@ def duck(base_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v, digits: int):
     if v is None:
         return None
+    if isinstance(v, Decimal):
+        v = float(v)
     if isinstance(v, float | np.floating):
         if math.isnan(v):
             return "NaN"
@@ -33,6 +36,8 @@ def _norm(v, digits: int):
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.isoformat()
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     if isinstance(v, date):
         return v.isoformat() + "T00:00:00"
     if isinstance(v, np.integer):
@@ -46,21 +51,28 @@ def _norm(v, digits: int):
     return v
 
 
-def rows(df: pd.DataFrame, digits: int = 9) -> list[tuple]:
-    out = []
-    for rec in df.itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(x, list | tuple | np.ndarray) and
-                                        pd.isna(x) and not isinstance(x, float)) else x, digits)
-                         for x in rec))
+def _sorted(rs: list[tuple], digits: int) -> list[tuple]:
+    out = [tuple(_norm(x, digits) for x in r) for r in rs]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+def duck_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(base_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    return [d[0] for d in cur.description], cur.fetchall()
+
+
 def assert_same(spark_df, base_dir: str, sql: str, digits: int = 9) -> int:
     """Spark rows equal DuckDB rows as multisets; returns the number of rows."""
-    got = spark_df.toPandas()
-    want = duck(base_dir, sql)
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    a, b = rows(got, digits), rows(want, digits)
+    got_cols = spark_df.columns
+    got = [tuple(r) for r in spark_df.collect()]
+    want_cols, want = duck_rows(base_dir, sql)
+    assert list(got_cols) == list(want_cols), (list(got_cols), list(want_cols))
+    a, b = _sorted(got, digits), _sorted(want, digits)
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
         assert x == y, (x, y)
