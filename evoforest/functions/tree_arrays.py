@@ -92,11 +92,20 @@ def route(packed: PackedTrees, x: np.ndarray) -> np.ndarray:
 
 
 def root_left(packed: PackedTrees, x: np.ndarray) -> np.ndarray:
-    """Whether each tree's root test sends each row left ``(n, n_trees)``; leaves give False."""
+    """Whether each tree's root test sends each row left ``(n, n_trees)``.
+
+    A single-leaf tree sends every row "left", to itself: with its left subtree taken to be
+    the leaf, a leaf tree fits the same (root, left, right) form as any other tree.
+    """
     f = packed.feature[packed.roots]
     inner = f != LEAF
     xv = x[:, np.where(inner, f, 0)]
-    return (xv <= packed.threshold[packed.roots][None, :]) & inner[None, :]
+    return (xv <= packed.threshold[packed.roots][None, :]) | ~inner[None, :]
+
+
+def side_starts(trees: Sequence[Tree], side: str) -> list[str]:
+    """Start paths of each tree's ``side`` subtree; a single leaf is its own left subtree."""
+    return ["" if (t.root_is_leaf and side == "L") else side for t in trees]
 
 
 def vote(preds: np.ndarray, weights: np.ndarray, num_classes: int) -> tuple[np.ndarray, np.ndarray]:

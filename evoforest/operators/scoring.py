@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evoforest.functions.tree_arrays import PackedTrees, pack, root_left, route, vote
+from evoforest.functions.tree_arrays import (PackedTrees, pack, root_left, route, side_starts,
+                                             vote)
 from evoforest.functions.trees import DEFAULT_MAX_NODES, Tree, collect_trees
 from evoforest.functions.votes import hard_vote
 from evoforest.sources.flows import NUM_CLASSES, NUM_FEATURES
@@ -435,8 +436,8 @@ def root_side_counts(examples: DataFrame, roots: list[Tree], subs: list[Tree],
     matrix products, emitted as partial counters and summed by Spark.
     """
     order_roots = pack(roots)
-    left = pack(subs, ["L"] * len(subs))
-    right = pack(subs, ["R"] * len(subs))
+    left = pack(subs, side_starts(subs, "L"))
+    right = pack(subs, side_starts(subs, "R"))
     bc = spark.sparkContext.broadcast((order_roots, left, right))
     groups = [np.asarray(g, np.int64) for g in groups]
 

@@ -30,24 +30,25 @@ GROUP BY flow_id
 """
 
 
-def _routed(tree_set: str = "SELECT tree_id FROM trees", flows_sql: str = VALID_FLOWS_SQL) -> str:
-    """CTE prefix defining ``v`` (flows to score) and ``pred(flow_id, tree_id, prediction)``."""
-    return f"""
-WITH RECURSIVE v AS ({flows_sql}),
-ts AS ({tree_set}),
-walk(flow_id, tree_id, path) AS (
-    SELECT v.flow_id, ts.tree_id, '' FROM v CROSS JOIN ts
+def _routed(tree_set: str = "SELECT tree_id FROM trees", flows_sql: str = VALID_FLOWS_SQL,
+            nodes: str = "tree_nodes", start: str = "''", prefix: str = "") -> str:
+    """CTEs ``v`` (flows to score), ``{prefix}walk`` and ``{prefix}pred(flow_id, tree_id,
+    prediction)``: each flow walked down each tree of ``tree_set`` from path ``start``."""
+    head = f"WITH RECURSIVE v AS ({flows_sql}),\n" if not prefix else ""
+    return head + f"""{prefix}ts AS ({tree_set}),
+{prefix}walk(flow_id, tree_id, path) AS (
+    SELECT v.flow_id, ts.tree_id, {start} FROM v CROSS JOIN {prefix}ts ts
     UNION ALL
     SELECT w.flow_id, w.tree_id,
            w.path || CASE WHEN v.features[n.feature + 1] <= n.threshold THEN 'L' ELSE 'R' END
-    FROM walk w
-    JOIN tree_nodes n ON n.tree_id = w.tree_id AND n.path = w.path
+    FROM {prefix}walk w
+    JOIN {nodes} n ON n.tree_id = w.tree_id AND n.path = w.path
     JOIN v ON v.flow_id = w.flow_id
     WHERE n.feature IS NOT NULL
 ),
-pred AS (
+{prefix}pred AS (
     SELECT w.flow_id, w.tree_id, n.prediction
-    FROM walk w JOIN tree_nodes n ON n.tree_id = w.tree_id AND n.path = w.path
+    FROM {prefix}walk w JOIN {nodes} n ON n.tree_id = w.tree_id AND n.path = w.path
     WHERE n.feature IS NULL
 )"""
 
