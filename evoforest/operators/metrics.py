@@ -39,17 +39,18 @@ def class_metrics_from_confusion(conf: DataFrame, by: Sequence[str] = ()) -> Dat
     joined = actual.join(predicted, by + ["label"], "left").join(totals, by, "inner")
     tp = F.col("tp")
     fp = F.coalesce(F.col("n_pred"), F.lit(0)) - tp
-    precision = F.when(tp + fp == 0, F.lit(0.0)).otherwise(tp / (tp + fp))
-    recall = tp / F.col("n_actual")
+    precision = F.when(tp + fp == 0, F.lit(0.0)).otherwise(F.try_divide(tp, tp + fp))
+    recall = F.try_divide(tp, F.col("n_actual"))
     fpr = F.when(F.col("N") == F.col("n_actual"), F.lit(None).cast("double")).otherwise(
-        fp / (F.col("N") - F.col("n_actual")))
+        F.try_divide(fp, F.col("N") - F.col("n_actual")))
     out = joined.select(*by, F.col("label").alias("class_id"),
                         F.col("n_actual").cast("bigint").alias("n_actual"),
                         tp.cast("bigint").alias("tp"), fp.cast("bigint").alias("fp"),
                         precision.alias("precision"), recall.alias("recall"),
                         fpr.alias("fpr"), F.col("N").cast("bigint").alias("N"))
     f1 = F.when(F.col("precision") + F.col("recall") == 0, F.lit(0.0)).otherwise(
-        2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall")))
+        F.try_divide(2 * F.col("precision") * F.col("recall"),
+                     F.col("precision") + F.col("recall")))
     return out.withColumn("f1", f1)
 
 
@@ -60,9 +61,9 @@ def class_metrics(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def weighted_from_class_metrics(m: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Accuracy and class-weighted precision, recall, F1 and FPR per group."""
-    w = F.col("n_actual") / F.col("N")
+    w = F.try_divide(F.col("n_actual"), F.col("N"))
     aggs = [F.first("N").alias("n"),
-            (F.sum("tp") / F.first("N")).alias("accuracy"),
+            F.try_divide(F.sum("tp"), F.first("N")).alias("accuracy"),
             F.sum(F.col("precision") * w).alias("weighted_precision"),
             F.sum(F.col("recall") * w).alias("weighted_recall"),
             F.sum(F.col("f1") * w).alias("weighted_f1"),
