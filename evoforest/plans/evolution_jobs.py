@@ -205,8 +205,12 @@ def evolve_population(spark: SparkSession, base_dir: str, generations: int | Non
         F.avg("correct").alias("mean_correct"),
         F.count_if((F.col("born") == F.col("generation")) & (F.col("generation") > 0))
         .alias("accepted"))
-    votes = ev.generation_votes(examples, catalog, history, NUM_CLASSES)
-    return (stats.join(votes, ["model_id", "generation"])
+    cells = ev.generation_confusion(examples, catalog, history, NUM_CLASSES)
+    votes = cells.groupBy("model_id", "generation").agg(
+        F.sum("n").alias("flows"),
+        F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0))
+        .alias("correct"))
+    return (stats.join(votes, ["model_id", "generation"], "left")
             .select("model_id", "generation", "members", "best_correct", "mean_correct",
                     "accepted", F.col("correct").alias("vote_correct"), "flows",
                     F.try_divide(F.col("correct"), F.col("flows")).alias("vote_accuracy")))
