@@ -115,34 +115,29 @@ def dedup_flows(flows: DataFrame) -> DataFrame:
 def feature_quality(flows: DataFrame, width: int = NUM_FEATURES) -> DataFrame:
     """Per feature position: presence, nulls, NaN and infinities, negatives, zeros, finite range.
 
-    The distinct flows are scanned once; each position's counters are one aggregate column,
-    so there is no per-position pass and no explode of the arrays.
+    The distinct flows' arrays are exploded with their positions and aggregated per
+    position: a handful of partially aggregated counters, one row per element, so the plan
+    stays small however wide the arrays are.
     """
     distinct = flows.select("flow_id", "features").dropDuplicates(["flow_id"])
-    arr = F.col("features")
-    aggs = []
-    for i in range(width):
-        present = arr.isNotNull() & (F.size(arr) > i)
-        x = F.when(present, arr.getItem(i))
-        fin = F.when(is_finite(x), x)
-        aggs += [
-            F.count_if(present).alias(f"present_{i}"),
-            F.count_if(present & x.isNull()).alias(f"nulls_{i}"),
-            F.count_if(x.isNotNull() & F.isnan(x)).alias(f"nans_{i}"),
-            F.count_if(x == F.lit(_INF)).alias(f"pos_inf_{i}"),
-            F.count_if(x == F.lit(-_INF)).alias(f"neg_inf_{i}"),
-            F.count_if(fin < 0).alias(f"negatives_{i}"),
-            F.count_if(fin == 0).alias(f"zeros_{i}"),
-            F.min(fin).alias(f"min_value_{i}"),
-            F.max(fin).alias(f"max_value_{i}"),
-        ]
-    wide = distinct.agg(*aggs)
-    names = ["present", "nulls", "nans", "pos_inf", "neg_inf", "negatives", "zeros",
-             "min_value", "max_value"]
-    rows = F.array(*[
-        F.struct(F.lit(i).alias("feature"), *[F.col(f"{n}_{i}").alias(n) for n in names])
-        for i in range(width)])
-    return wide.select(F.inline(rows))
+    cells = (distinct.select(F.posexplode("features").alias("feature", "x"))
+             .where(F.col("feature") < width))
+    x = F.col("x")
+    fin = F.when(is_finite(x), x)
+    per_pos = cells.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("present"),
+        F.count_if(x.isNull()).alias("nulls"),
+        F.count_if(x.isNotNull() & F.isnan(x)).alias("nans"),
+        F.count_if(x == F.lit(_INF)).alias("pos_inf"),
+        F.count_if(x == F.lit(-_INF)).alias("neg_inf"),
+        F.count_if(fin < 0).alias("negatives"),
+        F.count_if(fin == 0).alias("zeros"),
+        F.min(fin).alias("min_value"), F.max(fin).alias("max_value"))
+    positions = flows.sparkSession.range(width).select(F.col("id").cast("int").alias("feature"))
+    counts = ["present", "nulls", "nans", "pos_inf", "neg_inf", "negatives", "zeros"]
+    return (positions.join(per_pos, "feature", "left")
+            .select("feature", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
+                    "min_value", "max_value"))
 
 
 def feature_quantiles_approx(flows: DataFrame, width: int = NUM_FEATURES,
@@ -206,18 +201,14 @@ def hot_destination_profile(flows: DataFrame, attack_classes: DataFrame) -> Data
     per_class = (tagged.where("valid").groupBy("dst_addr", "label").count()
                  .groupBy("dst_addr")
                  .agg(F.max(F.struct(F.col("count"), -F.col("label"))).alias("top")))
-    total = F.sum("flows").over(_whole())
+    # The grand total is a scalar subquery, not a window over every destination.
+    total = distinct.select(F.count(F.lit(1))).scalar()
     return (per_dst.join(per_class, "dst_addr", "left")
             .select("dst_addr", "flows", "valid", "attacks", "sources",
                     (-F.col("top.col2")).cast("int").alias("top_class"),
                     (F.col("flows") / total).alias("share")))
 
 
-def _whole():
-    from pyspark.sql import Window
-    return Window.partitionBy()
-
-
 def distinct_sources_approx(flows: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per destination: exact valid flow count and HyperLogLog++ estimates of distinct sources.
 
@@ -239,7 +230,7 @@ def class_distribution(flows: DataFrame, attack_classes: DataFrame) -> DataFrame
     rolled = (joined.rollup("is_attack", "class_id")
               .agg(F.sum("count").alias("flows"), F.first("class_name").alias("class_name"),
                    F.grouping_id().alias("gid")))
-    total = F.max(F.when(F.col("gid") == 3, F.col("flows"))).over(_whole())
+    total = counts.select(F.sum("count")).scalar()
     return rolled.select(
         "is_attack", "class_id",
         F.when(F.col("gid") == 0, F.col("class_name")).alias("class_name"),
