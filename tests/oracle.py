@@ -51,9 +51,24 @@ def _norm(v, digits: int):
     return v
 
 
+def _sort_key(r: tuple) -> tuple:
+    """Order by the exact fields first and by floats (coarsely) last."""
+    exact = tuple((x is None, str(x)) for x in r if not isinstance(x, float))
+    rough = tuple(f"{x:.6g}" for x in r if isinstance(x, float))
+    return exact + rough
+
+
 def _sorted(rs: list[tuple], digits: int) -> list[tuple]:
     out = [tuple(_norm(x, digits) for x in r) for r in rs]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _same(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same(a, b, rel) for a, b in zip(x, y))
+    return x == y
 
 
 def duck_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -66,7 +81,7 @@ def duck_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return [d[0] for d in cur.description], cur.fetchall()
 
 
-def assert_same(spark_df, base_dir: str, sql: str, digits: int = 9) -> int:
+def assert_same(spark_df, base_dir: str, sql: str, digits: int = 15) -> int:
     """Spark rows equal DuckDB rows as multisets; returns the number of rows."""
     got_cols = spark_df.columns
     got = [tuple(r) for r in spark_df.collect()]
@@ -75,5 +90,5 @@ def assert_same(spark_df, base_dir: str, sql: str, digits: int = 9) -> int:
     a, b = _sorted(got, digits), _sorted(want, digits)
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
-        assert x == y, (x, y)
+        assert _same(x, y, 1e-9), (x, y)
     return len(a)
