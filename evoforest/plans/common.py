@@ -17,7 +17,7 @@ def load_examples(spark: SparkSession, base_dir: str, columns: list[str] | None
     return valid_flows(read_table(spark, base_dir, "flows"), columns)
 
 
-# DuckDB reference SQL shared by the model jobs. It restates the rules in SQL, independently
+# DuckDB restatements shared by the model jobs. They state the rules in SQL, independently
 # of the Spark code: valid flows, and a recursive walk of every flow down every tree.
 VALID_FLOWS_SQL = """
 SELECT flow_id, any_value(features) AS features, any_value(label) AS label,
