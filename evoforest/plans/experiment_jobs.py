@@ -265,3 +265,23 @@ ok AS (
 )
 SELECT file_path, line_no, list_transform(f[1:20], lambda x: x::DOUBLE) AS features,
        f[21]::DOUBLE::INTEGER AS label FROM ok"""
+
+
+GENERATION_GAIN_SQL = r"""
+WITH rt AS (SELECT * FROM (""" + RESULTS_TABLE_SQL + r""")),
+k AS (SELECT run_id, stage_seq, accuracy,
+             upper(regexp_replace(regexp_replace(name, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g'))
+             AS norm FROM rt),
+c AS (SELECT *, CASE WHEN norm IN ('BEST TREES SELECTION MODEL', 'BTSM') THEN 'selection'
+                     WHEN regexp_matches(norm, '^(?:GENERATION ?- ?|G ?)(\d+)$') THEN 'generation'
+                END AS kind,
+             TRY_CAST(regexp_extract(norm, '^(?:GENERATION ?- ?|G ?)(\d+)$', 1) AS INTEGER) AS no
+      FROM k),
+s AS (SELECT run_id, arg_max(accuracy, stage_seq) AS btsm FROM c WHERE kind = 'selection'
+      GROUP BY run_id),
+g AS (SELECT run_id, max(no) AS last_generation, arg_max(accuracy, (no, stage_seq)) AS last_accuracy,
+             max(accuracy) AS best FROM c WHERE kind = 'generation' AND no IS NOT NULL
+      GROUP BY run_id)
+SELECT s.run_id, s.btsm AS btsm_accuracy, g.last_generation, g.last_accuracy,
+       g.last_accuracy - s.btsm AS gain, g.best AS best_generation_accuracy
+FROM s JOIN g ON g.run_id = s.run_id"""

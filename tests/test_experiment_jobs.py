@@ -17,6 +17,7 @@ CASES = [
     ("stage_timing", xj.stage_timing, xj.STAGE_TIMING_SQL),
     ("results_table", xj.results_table, xj.RESULTS_TABLE_SQL),
     ("best_stage_per_run", xj.best_stage_per_run, xj.BEST_STAGE_PER_RUN_SQL),
+    ("generation_gain", xj.generation_gain, xj.GENERATION_GAIN_SQL),
     ("ingest_labeled_csv", xj.ingest_labeled_csv, xj.INGEST_LABELED_CSV_SQL),
 ]
 
