@@ -33,3 +33,16 @@ CASES = [
 def test_matches_sql(spark, small_dir, name, job, sql):
     n = assert_same(job(spark, small_dir), small_dir, sql)
     assert n > 0
+
+
+def test_expression_and_arrow_votes_agree(spark, small_dir):
+    from evoforest.operators import scoring
+    from evoforest.plans.common import load_catalog, load_examples
+    cat = load_catalog(spark, small_dir)
+    ex = load_examples(spark, small_dir)
+    small = [e for e in cat.populations() if len(e.tree_ids) <= 10]
+    arrow = {(r.model_id, r.flow_id): r.prediction for r in
+             scoring.ensemble_votes(ex, cat, small, ["model_id"]).collect()}
+    expr = {(r.model_id, r.flow_id): r.prediction for r in
+            scoring.expression_votes(ex, cat, small).collect()}
+    assert arrow and arrow == expr
