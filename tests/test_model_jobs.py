@@ -46,3 +46,11 @@ def test_expression_and_arrow_votes_agree(spark, small_dir):
     expr = {(r.model_id, r.flow_id): r.prediction for r in
             scoring.expression_votes(ex, cat, small).collect()}
     assert arrow and arrow == expr
+
+
+def test_vote_plan_scans_once_and_shuffles_once(spark, small_dir):
+    df = mj.population_vote(spark, small_dir)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "ReadSchema: struct<flow_id:bigint,features:array<double>,label:int>" in plan
