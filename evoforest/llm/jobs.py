@@ -9,9 +9,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-from evoforest.llm import decontamination, quality, sentencepieces, simhash, substrings, tokens
+from evoforest.llm import (decontamination, neighbours, page_text, quality, sentencepieces, simhash, substrings,
+                           suffixes, tokens)
 from evoforest.session import new_output_dir, read_table
 
 
@@ -59,3 +61,20 @@ def context_limits(spark: SparkSession, base_dir: str, tokenizer_path: str | Non
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(read_table(spark, base_dir, "documents"), shingle_words=3, max_bits=2)
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.extract_text(read_table(spark, base_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest neighbours found for every hundredth embedding."""
+    return neighbours.nearest(read_table(spark, base_dir, "embeddings"), "vec_id % 100 = 0")
+
+
+def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document how much an earlier document has too, in strings of 50 bytes, and a digest of the rest."""
+    return suffixes.remove_repeated_strings(read_table(spark, base_dir, "documents"), length=50).select(
+        "doc_id", "n_bytes", F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["begin"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
