@@ -128,7 +128,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The documents whose id is the smallest of their near-duplicate group, unchanged."""
+    """The documents whose id is the smallest of their near-duplicate group, unchanged.
+
+    Rows without an id are left out, as they cannot be told apart."""
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi")

@@ -88,13 +88,13 @@ def remove_repeated_passages(docs: DataFrame, least_bytes: int = 48, cut_bits: i
               .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
               .where("first_id < last_id").drop("last_id"))
     found = (chunks.join(shared, ["high", "low"]).where("doc_id > first_id")
-             .groupBy("doc_id").agg(F.collect_set("high").alias("repeated"))
-             .withColumnRenamed("doc_id", "found_id"))
+             .groupBy("doc_id").agg(F.collect_set("high").alias("_repeated_chunks"))
+             .withColumnRenamed("doc_id", "_found_id"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             texts, sizes, removed = [], [], []
-            for text, repeated in zip(block.column("text"), block.column("repeated")):
+            for text, repeated in zip(block.column("text"), block.column("_repeated_chunks")):
                 data = (text.as_py() or "").encode("utf-8")
                 spans = []
                 if repeated.is_valid and data:
@@ -115,5 +115,5 @@ def remove_repeated_passages(docs: DataFrame, least_bytes: int = 48, cut_bits: i
     docs = docs.drop("n_bytes", "n_removed")
     names = docs.columns
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    joined = docs.join(found, docs["doc_id"] == found["found_id"], "left").drop("found_id")
+    joined = docs.join(found, docs["doc_id"] == found["_found_id"], "left").drop("_found_id")
     return joined.mapInArrow(cut, f"{schema}, n_bytes long, n_removed long")

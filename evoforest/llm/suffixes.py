@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from evoforest.llm.batches import text_blocks, text_bytes
 _BASE = 0x100000001B3
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of the inner hash that assigns a string to its bucket.
-INNER = 12
+INNER = 8
 BUCKET_BYTES = 4 << 20
 
 
@@ -134,10 +135,26 @@ def covered_starts(text: np.ndarray, starts: np.ndarray, docs: np.ndarray, lengt
     return covered[starts]
 
 
+def _first_of_equals(text: np.ndarray, places: np.ndarray, sizes: np.ndarray,
+                     ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the stretches that no smaller document has in full, one of each kind, and of
+    those that a smaller document has."""
+    data, digest, seen = text.tobytes(), xxhash.xxh3_128_digest, {}
+    first, copies = [], []
+    for i in np.argsort(ids, kind="stable").tolist():
+        key = digest(data[places[i]:places[i] + sizes[i]])
+        known = seen.setdefault(key, i)
+        if known == i:
+            first.append(i)
+        elif ids[known] < ids[i]:
+            copies.append(i)
+    return np.array(first, np.int64), np.array(copies, np.int64)
+
+
 def _stretches(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     """Per block of documents and bucket the stretches of text that hold the bucket's strings."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(level=1).compress
+        compress = zstandard.ZstdCompressor(level=3).compress
         for block in text_blocks(batches):
             raw, offsets = text_bytes(block.column("text"))
             sizes = np.maximum(np.diff(offsets) - length + 1, 0)
@@ -157,13 +174,13 @@ def _stretches(docs: DataFrame, length: int, buckets: int) -> DataFrame:
             for a, b in zip(edges, edges[1:]):
                 begin = starts[first[a:b]]
                 owner = doc[first[a:b]]
-                head = np.stack([ids[owner], begin - offsets[owner], count[a:b]]).astype("<i8")
+                head = np.stack([np.diff(ids[owner], prepend=0), np.diff(begin - offsets[owner], prepend=0), count[a:b]])
                 text = raw[_spread(begin, count[a:b] + length - 1)]
-                rows.append((int(bucket[a]), compress(head.tobytes()), compress(text.tobytes())))
+                rows.append((int(bucket[a]), compress(head.astype("<i8").tobytes()), compress(text.tobytes())))
             yield pa.record_batch([pa.array([r[i] for r in rows], kind) for i, kind in
                                    enumerate((pa.int64(), pa.binary(), pa.binary()))], ["bucket", "heads", "texts"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "bucket long, heads binary, texts binary")
+    return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(run, "bucket long, heads binary, texts binary")
 
 
 def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -173,14 +190,17 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def run(group: pa.Table) -> pa.Table:
         expand = zstandard.ZstdDecompressor().decompress
-        heads = np.concatenate([np.frombuffer(expand(x), "<i8").reshape(3, -1) for x in group["heads"].to_pylist()], axis=1)
+        heads = [np.frombuffer(expand(x), "<i8").reshape(3, -1) for x in group["heads"].to_pylist()]
+        heads = np.concatenate([np.vstack([np.cumsum(h[:2], axis=1), h[2:]]) for h in heads], axis=1)
         text = np.frombuffer(b"".join([expand(x) for x in group["texts"].to_pylist()]), np.uint8)
         ids, begins, counts = heads
         places = np.cumsum(counts + length - 1) - counts - length + 1
-        starts = _spread(places, counts)
-        covered = covered_starts(text, starts, np.repeat(ids, counts), length)
         flags = np.zeros(len(text), bool)
-        flags[starts[covered]] = True
+        # Of equal stretches only the one in the smallest document is compared with other stretches.
+        first, copy = _first_of_equals(text, places, counts + length - 1, ids)
+        flags[_spread(places[copy], counts[copy])] = True
+        starts = _spread(places[first], counts[first])
+        flags[starts[covered_starts(text, starts, np.repeat(ids[first], counts[first]), length)]] = True
         a, b = _runs(flags)
         owner = np.searchsorted(places, a, "right") - 1
         return pa.table({"doc_id": ids[owner], "begin": begins[owner] + a - places[owner], "end": begins[owner] + b - places[owner]})
@@ -195,8 +215,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
 
     Returns per document ``doc_id``, ``n_bytes``, ``removed`` (an array of ``begin`` and ``end``, in
     bytes, of the maximal removed stretches) and ``kept``, the remaining bytes. A null text is an
-    empty one. Ids tell documents apart: repeated rows remove nothing from each other. Further columns
-    are ignored."""
+    empty one. Ids tell documents apart: repeated rows remove nothing from each other, and a row
+    without id keeps its text. Further columns are ignored."""
     spans = (repeated_spans(docs, length).groupBy(F.col("doc_id").alias("found_id"))
              .agg(F.collect_set(F.struct("begin", "end")).alias("starts")))
 
