@@ -7,18 +7,19 @@ A tree is a set of node rows ``(tree_id, path, feature, threshold, prediction)``
 Scoring compiles each tree into one nested ``CASE WHEN`` over the feature array. The result is
 an ordinary Catalyst expression: it runs inside whole-stage code generation, needs no shuffle
 and no Python worker, and the model travels to executors inside the plan, the way Spark ML
-ships its own trees. Only the model is ever collected, never examples, and its size is checked
-against ``max_nodes`` first.
+ships its own trees. Only the model is ever collected, never examples; large models are scored in
+chunks of trees.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest model (in node rows) that is compiled into plan expressions.
+# Node rows that are sent to the executors at a time.
 DEFAULT_MAX_NODES = 200_000
 
 
@@ -49,10 +50,6 @@ class Tree:
         """Prediction of the subtree rooted at ``start`` (the whole tree for ``''``)."""
         return _route(self.nodes, start, features)
 
-    def root_goes_left(self, features: Column) -> Column:
-        root = self.nodes[""]
-        return features.getItem(root.feature) <= F.lit(float(root.threshold))
-
     def predict(self, values: list[float], start: str = "") -> int | None:
         """Plain-Python routing of one feature vector, for checks on small inputs."""
         path = start
@@ -76,19 +73,23 @@ def _route(nodes: dict[str, Node], path: str, features: Column) -> Column:
         _route(nodes, path + "R", features))
 
 
-def collect_trees(nodes: DataFrame, max_nodes: int = DEFAULT_MAX_NODES) -> dict[int, Tree]:
-    """Load a (checked-size) node table to the driver as trees keyed by tree_id."""
-    n = nodes.count()
-    if n > max_nodes:
-        raise ValueError(
-            f"model has {n} node rows, more than the {max_nodes} that are compiled into "
-            "expressions; score it in tree batches or raise max_nodes")
+def tree_chunks(trees: Sequence[Tree], max_nodes: int = DEFAULT_MAX_NODES) -> list[list[Tree]]:
+    """The trees in order, in runs of at most ``max_nodes`` nodes; a larger tree stands alone."""
+    chunks: list[list[Tree]] = []
+    room = 0
+    for tree in trees:
+        if not chunks or len(tree.nodes) > room:
+            chunks.append([])
+            room = max_nodes
+        chunks[-1].append(tree)
+        room -= len(tree.nodes)
+    return chunks
+
+
+def collect_trees(nodes: DataFrame) -> dict[int, Tree]:
+    """Load a node table to the driver as trees keyed by tree_id."""
     trees: dict[int, Tree] = {}
     for r in nodes.select("tree_id", "path", "feature", "threshold", "prediction").collect():
         t = trees.setdefault(int(r["tree_id"]), Tree(int(r["tree_id"])))
         t.nodes[r["path"]] = Node(r["feature"], r["threshold"], r["prediction"])
     return trees
-
-
-def features_col(name: str = "features") -> Column:
-    return F.col(name)

@@ -37,10 +37,3 @@ def vote_struct(preds: Sequence[Column], classes: Sequence[int],
 def hard_vote(preds: Sequence[Column], classes: Sequence[int]) -> Column:
     """Class predicted by the most trees, ties to the lowest class id."""
     return (-vote_struct(preds, classes).getField("neg_class")).cast("int")
-
-
-def weighted_vote(preds: Sequence[Column], weights: Sequence[int],
-                  classes: Sequence[int]) -> tuple[Column, Column]:
-    """(prediction, winning score) of a vote where each tree counts its weight."""
-    v = vote_struct(preds, classes, weights)
-    return (-v.getField("neg_class")).cast("int"), v.getField("score").cast("bigint")

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evoforest.session import checkpoint_dir
+
 
 def confusion_matrix(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Non-empty confusion cells: by..., label, prediction, n."""
@@ -23,6 +25,12 @@ def confusion_matrix(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def counted_once(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The confusion cells, written out: metrics read them several times, the pairs only once."""
+    checkpoint_dir(pairs.sparkSession)
+    return confusion_matrix(pairs, by).checkpoint()
+
+
 def class_metrics_from_confusion(conf: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group and actual class: n_actual, tp, fp, precision, recall, fpr, f1."""
     if not by:
@@ -55,7 +63,7 @@ def class_metrics_from_confusion(conf: DataFrame, by: Sequence[str] = ()) -> Dat
 
 
 def class_metrics(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    m = class_metrics_from_confusion(confusion_matrix(pairs, by), by)
+    m = class_metrics_from_confusion(counted_once(pairs, by), by)
     return m.select(*by, "class_id", "n_actual", "tp", "fp", "precision", "recall", "fpr", "f1")
 
 
@@ -76,7 +84,7 @@ def weighted_from_class_metrics(m: DataFrame, by: Sequence[str] = ()) -> DataFra
 
 
 def weighted_metrics(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    conf = confusion_matrix(pairs, by)
+    conf = counted_once(pairs, by)
     return weighted_from_class_metrics(class_metrics_from_confusion(conf, by), by)
 
 

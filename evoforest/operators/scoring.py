@@ -27,13 +27,10 @@ from pyspark.sql import functions as F
 
 from evoforest.functions.tree_arrays import (PackedTrees, pack, root_left, route, side_starts,
                                              vote)
-from evoforest.functions.trees import DEFAULT_MAX_NODES, Tree, collect_trees
+from evoforest.functions.trees import DEFAULT_MAX_NODES, Tree, collect_trees, tree_chunks
 from evoforest.functions.votes import hard_vote
 from evoforest.sources.flows import NUM_CLASSES, NUM_FEATURES
 
-# Largest tree catalog that is read to the driver to plan a job.
-MAX_CATALOG_ROWS = 1_000_000
-
 
 @dataclass
 class Ensemble:
@@ -46,16 +43,14 @@ class Ensemble:
 class ModelCatalog:
     """The saved tree catalog and node tables of one or more models.
 
-    Only the model is read to the driver, after its size is checked; flows never are.
+    Only the model is read to the driver; flows never are. Models of more than ``max_nodes`` nodes
+    are scored in several chunks.
     """
 
     def __init__(self, trees: DataFrame, nodes: DataFrame, max_nodes: int = DEFAULT_MAX_NODES):
         self.trees_df = trees
         self.nodes_df = nodes
         self.max_nodes = max_nodes
-        n = trees.count()
-        if n > MAX_CATALOG_ROWS:
-            raise ValueError(f"tree catalog has {n} rows, more than {MAX_CATALOG_ROWS}")
         self.rows = trees.select("tree_id", "model_id", "forest_no", "generation",
                                  "member").collect()
         self._compiled: dict[int, Tree] | None = None
@@ -89,7 +84,7 @@ class ModelCatalog:
 
     def compiled(self, tree_ids: Sequence[int] | None = None) -> dict[int, Tree]:
         if self._compiled is None:
-            self._compiled = collect_trees(self.nodes_df, self.max_nodes)
+            self._compiled = collect_trees(self.nodes_df)
         if tree_ids is None:
             return dict(self._compiled)
         return {t: self._compiled.get(t, Tree(t)) for t in tree_ids}
@@ -288,6 +283,14 @@ def ensemble_votes(examples: DataFrame, catalog: ModelCatalog, ensembles: list[E
                            [keep_schema, "prediction int"] +
                            (["score bigint"] if weights is not None else []))
         return examples.sparkSession.createDataFrame([], schema)
+    compiled = catalog.compiled()
+    # Ensembles vote apart from each other, so they can be scored in groups of bounded size.
+    sizes = [sum(len(compiled[t].nodes) for t in e.tree_ids if t in compiled) for e in ensembles]
+    if len(ensembles) > 1 and sum(sizes) > catalog.max_nodes:
+        half = len(ensembles) // 2
+        first, second = [ensemble_votes(examples, catalog, part, key_names, keep, keep_schema, weights, num_classes)
+                         for part in (ensembles[:half], ensembles[half:])]
+        return first.unionByName(second)
     order = sorted({t for e in ensembles for t in e.tree_ids})
     pos = {t: i for i, t in enumerate(order)}
     trees = catalog.compiled(order)
@@ -315,8 +318,13 @@ def forest_vote(examples: DataFrame, catalog: ModelCatalog) -> DataFrame:
 
 def correct_table(examples: DataFrame, catalog: ModelCatalog, order: Sequence[int]) -> DataFrame:
     """tree_id, correct, total for the given trees; trees with no rows scored get zeros."""
-    counts = scorer(catalog, order).correct_counts(examples)
+    trees, counts, done = catalog.compiled(order), None, 0
+    for chunk in tree_chunks([trees[t] for t in order], catalog.max_nodes):
+        part = ArrowScorer(catalog.spark, chunk).correct_counts(examples).withColumn("t", F.col("t") + done)
+        counts, done = part if counts is None else counts.unionByName(part), done + len(chunk)
     ids = ids_frame(catalog.spark, order)
+    if counts is None:
+        return ids.select("tree_id", F.lit(0).cast("bigint").alias("correct"), F.lit(0).cast("bigint").alias("total"))
     return (ids.join(counts, "t", "left")
             .select("tree_id", F.coalesce("correct", F.lit(0)).cast("bigint").alias("correct"),
                     F.coalesce("total", F.lit(0)).cast("bigint").alias("total")))

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from evoforest.operators import evolution as ev
 from evoforest.operators import metrics, scoring, splits
 from evoforest.operators.scoring import Ensemble, ModelCatalog
-from evoforest.operators.training import ForestParams, export_nodes, fit_forest, forest_seed
+from evoforest.operators.training import (ForestParams, export_nodes, fit_forest, fit_laid_out,
+                                          forest_seed, training_layout)
 from evoforest.session import checkpoint_dir, new_output_dir, read_table, write_mode
 from evoforest.sources import csv_lines, runs as rn
 from evoforest.sources.flows import NUM_CLASSES, valid_flows
@@ -53,9 +54,10 @@ def train_forests(spark: SparkSession, train: DataFrame, params: ForestParams, n
                   seed: int) -> tuple[DataFrame, list[float]]:
     """Pooled node table (forest_no, tree_no, ...) of ``num_forests`` forests, and fit times."""
     parts, times = [], []
+    laid = training_layout(train, params.checked().num_classes)
     for f in range(1, num_forests + 1):
         started = time.perf_counter()
-        model = fit_forest(train, replace(params, seed=forest_seed(seed, f)))
+        model = fit_laid_out(laid, replace(params, seed=forest_seed(seed, f)))
         times.append(time.perf_counter() - started)
         parts.append(export_nodes(spark, model).withColumn("forest_no", F.lit(f)))
     pooled = parts[0]
@@ -66,7 +68,7 @@ def train_forests(spark: SparkSession, train: DataFrame, params: ForestParams, n
 
 
 def _catalog(spark, pooled: DataFrame, model_id: int) -> ModelCatalog:
-    tree_id = (F.col("forest_no") * 100_000 + F.col("tree_no")).cast("bigint")
+    tree_id = F.shiftleft(F.col("forest_no").cast("bigint"), 32) + F.col("tree_no")
     nodes = pooled.select(tree_id.alias("tree_id"), "path", "feature", "threshold",
                           "prediction").checkpoint()
     trees = (pooled.select("forest_no", "tree_no").distinct()

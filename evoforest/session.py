@@ -1,6 +1,6 @@
 """Session helpers: table loading, shared folders for checkpoints and outputs.
 
-Jobs never pick a machine-local folder on a cluster. Checkpoints go to the folder the
+Jobs never pick a machine-local folder when several machines work together. Checkpoints go to the folder the
 session names in ``spark.checkpoint.dir``; written tables go to ``spark.evoforest.outputDir``
 or, when that is unset, to a subfolder of the checkpoint folder. Only a local-mode session
 without either setting gets a fresh folder under the system temporary directory.
@@ -37,7 +37,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not conf:
         if not _is_local(spark):
             raise RuntimeError(
-                f"{CHECKPOINT_CONF} is not set; a cluster job needs a shared checkpoint folder"
+                f"{CHECKPOINT_CONF} is not set; a job on several machines needs a shared checkpoint folder"
             )
         conf = tempfile.mkdtemp(prefix="evoforest-ckpt-")
     sc.setCheckpointDir(conf)

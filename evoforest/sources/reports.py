@@ -28,12 +28,15 @@ def key_value(block: Column, key: str) -> Column:
 
 
 def matrix(block: Column) -> Column:
-    """Printed confusion-matrix rows as ``array<array<bigint>>``, null if cut off."""
+    """Printed confusion-matrix rows as ``array<array<bigint>>``, null if cut off.
+
+    The matrix is whole once it has as many finished rows as columns, whatever follows."""
     title = MATRIX_TITLE.replace("(", r"\(").replace(")", r"\)")
-    body_re = rf"(?s){title}\n(.*?)\nAccuracy="
-    found = block.rlike(body_re)
-    body = F.regexp_extract(block, body_re, 1)
-    rows = F.split(body, "\n")
+    body = F.regexp_extract(block, rf"(?s){title}\n((?:[^\n=]*\n)*)", 1)
+    lines = F.filter(F.split(body, "\n"), lambda r: F.trim(r) != "")
+    columns = F.size(F.split(F.trim(F.get(lines, F.lit(0))), " +"))
+    found = F.size(lines) >= columns
+    rows = F.slice(lines, F.lit(1), F.greatest(columns, F.lit(0)))
     parsed = F.transform(rows, lambda r: F.transform(
         F.split(F.trim(r), " +"), lambda x: x.try_cast("double").cast("bigint")))
     return F.when(found, parsed)
