@@ -10,6 +10,7 @@ piece ends it, namely the one that merging leaves standing beside the piece befo
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -134,6 +135,12 @@ class PieceCodec:
         return text[1:] if self.prefix and text[:1] == " " else text
 
 
+@lru_cache(maxsize=1)
+def shared_codec(model: bytes) -> PieceCodec:
+    """One codec per Python worker, so that tasks after the first find its words known."""
+    return PieceCodec(model)
+
+
 def read_model(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
@@ -148,7 +155,7 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model)
+        codec = shared_codec(model)
         for block in text_blocks(batches):
             texts = block.column("text").to_pylist()
             ids = codec.encode([t or "" for t in texts])
@@ -167,7 +174,7 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     Null ids give a null text. Texts come back as they were, apart from what the model's own
     normalisation changes and the space mark, which is read as a space."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model)
+        codec = shared_codec(model)
         for batch in batches:
             ids = batch.column("piece_ids")
             texts = [codec.decode(x.values.to_pylist()) if x.is_valid else None for x in ids]

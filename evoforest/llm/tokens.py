@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,12 @@ class TextEncoder:
                 for t, p in zip(texts, plain)]
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> TextEncoder:
+    """One encoder per Python worker, so that tasks after the first find its words known."""
+    return TextEncoder(tokenizer_json)
+
+
 def read_tokenizer(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()
@@ -102,7 +109,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
     Documents stand in ascending ``doc_id`` order, each closed by ``end_id``; a null text has that
     id alone. Further columns are not written."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, before = TextEncoder(tokenizer_json), TaskContext.get().partitionId(), 0
+        encoder, shard, before = shared_encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<i4").tobytes()
         for block in text_blocks(batches):
             ids = [x + end for x in encoder.encode([t or "" for t in block.column("text").to_pylist()])]
@@ -160,7 +167,7 @@ def token_summary(tokens: DataFrame) -> DataFrame:
 def token_lengths(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """``n_tokens``, the encoded length of every document, and nothing else; 0 for a null text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_json)
+        encoder = shared_encoder(tokenizer_json)
         for block in text_blocks(batches):
             ids = encoder.encode([t or "" for t in block.column("text").to_pylist()])
             yield pa.record_batch({"n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64())})
