@@ -14,7 +14,7 @@ class WordCache:
     where each word begins. About ``limit`` encoded words are kept; beyond that only those of the
     texts at hand stay, so memory is bounded."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 500_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 900_000):
         self.encode, self.limit = encode, limit
         self.ids: dict[str, bytes] = {}
 
