@@ -6,14 +6,14 @@ tables under ``base_dir``. The ``*_SQL`` constants restate fixed results in Duck
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evoforest.operators import evolution as ev
-from evoforest.operators.scoring import correct_table
+from evoforest.operators.scoring import ModelCatalog, correct_table, population_vote
 from evoforest.plans.common import ROUTED_CTE, VALID_FLOWS_SQL, _routed, load_catalog, load_examples
-from evoforest.session import read_table
-from evoforest.sources.flows import NUM_CLASSES
+from evoforest.session import new_output_dir, read_table, write_mode
+from evoforest.sources.flows import NUM_CLASSES, usable_flows
 
 
 def _fitness_of(spark, base_dir, catalog, tree_ids):
@@ -181,13 +181,8 @@ SELECT l.model_id, l.root_id, l.sub_id AS left_id, r.sub_id AS right_id,
 FROM ctr l JOIN ctr r ON l.model_id = r.model_id AND l.root_id = r.root_id"""
 
 
-def evolve_population(spark: SparkSession, base_dir: str, generations: int | None = None,
-                      seed: int = 42) -> DataFrame:
-    """Evolve every model's population for its number of generations and report each one.
-
-    One row per model and generation (0 is the saved population): members, the best and mean
-    member correct counts, children accepted into it, and the hard vote's accuracy.
-    """
+def _evolve(spark: SparkSession, base_dir: str, generations: int | None, seed: int):
+    """The valid flows, the saved models, and every generation evolved from their populations."""
     examples = load_examples(spark, base_dir)
     catalog = load_catalog(spark, base_dir)
     groups = []
@@ -199,7 +194,17 @@ def evolve_population(spark: SparkSession, base_dir: str, generations: int | Non
     counters = ev.crossover_counters(examples, catalog, groups).checkpoint()
     start = spark.createDataFrame(leaf_rows, "model_id bigint, tree_id bigint, leaf boolean")
     models = read_table(spark, base_dir, "models")
-    history = ev.evolve(spark, counters, start, models, generations, seed).checkpoint()
+    return examples, catalog, ev.evolve(spark, counters, start, models, generations, seed).checkpoint()
+
+
+def evolve_population(spark: SparkSession, base_dir: str, generations: int | None = None,
+                      seed: int = 42) -> DataFrame:
+    """Evolve every model's population for its number of generations and report each one.
+
+    One row per model and generation (0 is the saved population): members, the best and mean
+    member correct counts, children accepted into it, and the hard vote's accuracy.
+    """
+    examples, catalog, history = _evolve(spark, base_dir, generations, seed)
     stats = history.groupBy("model_id", "generation").agg(
         F.count(F.lit(1)).alias("members"), F.max("correct").alias("best_correct"),
         F.avg("correct").alias("mean_correct"),
@@ -214,3 +219,45 @@ def evolve_population(spark: SparkSession, base_dir: str, generations: int | Non
             .select("model_id", "generation", "members", "best_correct", "mean_correct",
                     "accepted", F.col("correct").alias("vote_correct"), "flows",
                     F.try_divide(F.col("correct"), F.col("flows")).alias("vote_accuracy")))
+
+
+def export_evolved_model(spark: SparkSession, base_dir: str, seed: int = 42, out_dir: str | None = None,
+                         overwrite: bool = False) -> DataFrame:
+    """The population that each model ends with, as complete trees, written and read back.
+
+    Writes ``nodes`` and ``members`` under ``out_dir``. One row per node; ``member`` numbers a model's
+    trees, best first, and ``correct`` is how many valid flows the whole tree classifies correctly."""
+    _, catalog, history = _evolve(spark, base_dir, None, seed)
+    last = Window.partitionBy("model_id")
+    population = (history.withColumn("last", F.max("generation").over(last)).where("generation = last")
+                  .withColumnRenamed("rank", "member"))
+    target = out_dir or new_output_dir(spark, "evolved_model")
+    mode = write_mode(spark, target, overwrite)
+    ev.evolved_nodes(population, catalog.nodes_df).write.mode(mode).parquet(target + "/nodes")
+    (population.select("model_id", "member", "generation", "correct", "root_id", "left_id", "right_id")
+     .write.mode(mode).parquet(target + "/members"))
+    return spark.read.parquet(target + "/nodes")
+
+
+def load_evolved_model(spark: SparkSession, path: str) -> ModelCatalog:
+    """The trees that ``export_evolved_model`` wrote, ready for scoring."""
+    tree_id = F.struct("model_id", "member")
+    members = spark.read.parquet(path + "/members")
+    # A model-sized table: its rows are numbered in one window.
+    numbered = members.select("model_id", "member", "generation", F.row_number().over(Window.orderBy(tree_id))
+                              .cast("bigint").alias("tree_id"))
+    nodes = spark.read.parquet(path + "/nodes").join(numbered.select("model_id", "member", "tree_id"), ["model_id", "member"])
+    return ModelCatalog(numbered.select("tree_id", "model_id", F.lit(None).cast("int").alias("forest_no"), "generation",
+                                        F.lit(True).alias("member")),
+                        nodes.select("tree_id", "path", "feature", "threshold", "prediction"))
+
+
+def score_evolved_model(spark: SparkSession, base_dir: str, seed: int = 42, out_dir: str | None = None,
+                        overwrite: bool = False) -> DataFrame:
+    """Evolve and save each population, load it back, and classify all usable flows, labeled or not."""
+    target = out_dir or new_output_dir(spark, "evolved_predictions")
+    mode = write_mode(spark, target, overwrite)
+    export_evolved_model(spark, base_dir, seed, target + "/model", overwrite)
+    votes = population_vote(usable_flows(read_table(spark, base_dir, "flows")), load_evolved_model(spark, target + "/model"))
+    votes.select("model_id", "flow_id", "prediction").write.mode(mode).parquet(target + "/predictions")
+    return spark.read.parquet(target + "/predictions")

@@ -56,6 +56,11 @@ def valid_flows(flows: DataFrame, columns: list[str] | None = None,
             .dropDuplicates(["flow_id"]))
 
 
+def usable_flows(flows: DataFrame) -> DataFrame:
+    """Distinct flows with usable features, whatever their label."""
+    return flows.where(features_ok()).select("flow_id", "features", "label").dropDuplicates(["flow_id"])
+
+
 def unlabeled_flows(flows: DataFrame, num_classes: int = NUM_CLASSES) -> DataFrame:
     """Distinct flows with usable features whose label is missing or not a class id."""
     return (flows.where(features_ok() & ~label_ok(num_classes=num_classes))
