@@ -25,6 +25,7 @@ from tokenizers import Tokenizer
 
 from evoforest.llm.batches import text_blocks
 from evoforest.llm.word_cache import WordCache
+from evoforest.session import checkpoint_dir
 
 #: A space before white space or the text's end: there the tokenizer's words depend on what follows.
 _LOOSE_SPACE = re.compile(r" (?!\S)")
@@ -184,7 +185,9 @@ def context_limits(lengths: DataFrame, bucket: int = 4096) -> DataFrame:
     the share of documents that fit. The values for any other limit follow from the next smaller
     row. An empty table gives an empty result."""
     histogram = lengths.groupBy(F.col("n_tokens").alias("context_limit")).agg(F.count("*").alias("n_docs"))
-    histogram = histogram.withColumn("bucket", F.floor(F.col("context_limit") / bucket))
+    checkpoint_dir(lengths.sparkSession)
+    # Small, and read twice below; without the checkpoint all texts would be encoded twice.
+    histogram = histogram.withColumn("bucket", F.floor(F.col("context_limit") / bucket)).checkpoint()
     tokens = F.sum(F.col("context_limit") * F.col("n_docs"))
     # Suffix sums in two levels: within a range of lengths, and over the few ranges.
     ranges = histogram.groupBy("bucket").agg(F.sum("n_docs").alias("docs"), tokens.alias("tokens"))
