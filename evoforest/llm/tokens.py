@@ -42,7 +42,7 @@ class TextEncoder:
         self.words = WordCache(self._encode_words)
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<i4")
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         parts = [self._ids(" " + " ".join(words[i:i + 1000])) for i in range(0, len(words), 1000)]
