@@ -2,8 +2,8 @@
 
 Every string of ``length`` bytes belongs to the bucket of its smallest inner hash, so equal strings
 meet in one bucket wherever they stand, and neighbouring strings mostly share their bucket and are
-sent as one stretch of text. In a bucket, strings that a rolling hash shows to be unique are left
-out. The rest is split into shards whose suffixes are sorted apart. Their transforms are then merged
+sent as one stretch of text. Stretches whose inner hash no other document has are not sent at all,
+and in a bucket, strings that a rolling hash shows to be unique are left out. The rest is split into shards whose suffixes are sorted apart. Their transforms are then merged
 by refining how they interleave: one pass puts the suffixes in order of one more leading byte, and
 intervals that stay together for ``length`` passes are the repeated strings.
 """
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -24,8 +25,10 @@ from evoforest.llm.batches import text_blocks, text_bytes
 _BASE = 0x100000001B3
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of the inner hash that assigns a string to its bucket.
-INNER = 8
+INNER = 16
+#: Bytes of corpus text for each bucket of repeated text, and for each bucket of keys.
 BUCKET_BYTES = 4 << 20
+KEY_BUCKET_BYTES = 32 << 20
 
 
 def window_hashes(raw: np.ndarray, length: int) -> np.ndarray:
@@ -135,77 +138,161 @@ def covered_starts(text: np.ndarray, starts: np.ndarray, docs: np.ndarray, lengt
     return covered[starts]
 
 
-def _first_of_equals(text: np.ndarray, places: np.ndarray, sizes: np.ndarray,
-                     ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the stretches that no smaller document has in full, one of each kind, and of
-    those that a smaller document has."""
-    data, digest, seen = text.tobytes(), xxhash.xxh3_128_digest, {}
-    first, copies = [], []
+def _first_of_equals(data: bytes, places: np.ndarray, sizes: np.ndarray,
+                     ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of stretches: the first of each kind, by document; those that a smaller document has in
+    full; and those that the first's own document repeats, with the number of that first one."""
+    digest, seen = xxhash.xxh3_128_digest, {}
+    first, copies, repeats, originals = [], [], [], []
+    begins, ends, owners = places.tolist(), (places + sizes).tolist(), ids.tolist()
     for i in np.argsort(ids, kind="stable").tolist():
-        key = digest(data[places[i]:places[i] + sizes[i]])
-        known = seen.setdefault(key, i)
+        known = seen.setdefault(digest(data[begins[i]:ends[i]]), i)
         if known == i:
             first.append(i)
-        elif ids[known] < ids[i]:
+        elif owners[known] < owners[i]:
             copies.append(i)
-    return np.array(first, np.int64), np.array(copies, np.int64)
+        else:
+            repeats.append(i)
+            originals.append(known)
+    return tuple(np.array(x, np.int64) for x in (first, copies, repeats, originals))
 
 
-def _stretches(docs: DataFrame, length: int, buckets: int) -> DataFrame:
-    """Per block of documents and bucket the stretches of text that hold the bucket's strings."""
+def _stretches(block: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
+    """The stretches of all texts in a block of rows: all bytes, where each text begins in them, and
+    per stretch its begin, its number of strings, its key and the row that it lies in.
+
+    The strings of a stretch share their smallest inner hash, the key. Rows without id have none."""
+    raw, offsets = text_bytes(block.column("text"))
+    sizes = np.maximum(np.diff(offsets) - length + 1, 0)
+    sizes[block.column("doc_id").is_null().to_numpy(zero_copy_only=False)] = 0
+    starts, row = _spread(offsets[:-1], sizes), np.repeat(np.arange(len(sizes)), sizes)
+    if not len(starts):
+        return raw, offsets, starts, starts, np.empty(0, np.uint64), row
+    inner = min(INNER, length // 3 + 1)
+    key = _least_inside(window_hashes(raw, inner) * _MIX, length - inner + 1)[starts]
+    first = np.flatnonzero(np.append(True, (np.diff(key) != 0) | (np.diff(row) != 0)))
+    return raw, offsets, starts[first], np.diff(np.append(first, len(starts))), key[first], row[first]
+
+
+def _by_bucket(key: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The buckets that keys belong to, each with the places of its keys in ascending order."""
+    bucket = (((key * _MIX) >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
+    for a, b in zip(edges, edges[1:]):
+        yield int(bucket[order[a]]), order[a:b]
+
+
+def _ids(block: pa.RecordBatch) -> np.ndarray:
+    return pc.fill_null(block.column("doc_id"), 0).to_numpy(zero_copy_only=False)
+
+
+def _shared_keys(docs: DataFrame, length: int, buckets: int) -> DataFrame:
+    """``found_id`` and ``keys``: the keys, cut to 32 bits, that a document shares with another one.
+
+    Strings with other keys cannot repeat, so their text need not be sent anywhere. A block sends
+    each key once to the key's bucket, however many of its documents have it."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=3).compress
+        for block in text_blocks(batches):
+            *_, key, row = _stretches(block, length)
+            if not len(key):
+                continue
+            ids, order = _ids(block)[row], np.argsort(key, kind="stable")
+            first = np.flatnonzero(np.append(True, np.diff(key[order]) != 0))
+            sizes = np.diff(np.append(first, len(order)))
+            shared = row[order[first]] != row[order[first + sizes - 1]]
+            once = np.sort(order[first])
+            parts = [(b, False, once[x]) for b, x in _by_bucket(key[once], buckets)]
+            # What documents of this block share is known here; any bucket can pass it on.
+            parts.append((int(ids[0]) % buckets, True, np.sort(order[np.repeat(shared, sizes)])))
+            rows = [(b, known, compress(np.diff(ids[x], prepend=0).astype("<i8").tobytes()),
+                     key[x].astype("<u4").tobytes()) for b, known, x in parts]
+            yield pa.record_batch([pa.array([r[i] for r in rows], kind) for i, kind in
+                                   enumerate((pa.int64(), pa.bool_(), pa.binary(), pa.binary()))],
+                                  ["bucket", "known", "ids", "keys"])
+
+    def meet(group: pa.Table) -> pa.Table:
+        expand = zstandard.ZstdDecompressor().decompress
+        ids = [np.cumsum(np.frombuffer(expand(x), "<i8")) for x in group["ids"].to_pylist()]
+        known = np.repeat(group["known"].to_numpy(), [len(x) for x in ids])
+        keys = np.frombuffer(b"".join(group["keys"].to_pylist()), "<u4")
+        _, kind, count = np.unique(keys, return_inverse=True, return_counts=True)
+        keep = known | (count[kind] > 1)
+        return pa.table({"found_id": np.concatenate(ids)[keep], "key": keys[keep].view("<i4")})
+
+    return (docs.mapInArrow(send, "bucket long, known boolean, ids binary, keys binary")
+            .groupBy("bucket").applyInArrow(meet, "found_id long, key int")
+            .groupBy("found_id").agg(F.collect_set("key").alias("keys")))
+
+
+def _shared_stretches(docs: DataFrame, length: int, buckets: int) -> DataFrame:
+    """Per block of documents and bucket the stretches of text whose keys are among ``keys``.
+
+    Of equal stretches in a block only the one in the smallest document is sent with its text. The
+    others are covered by it; they go to any bucket, without text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=3).compress
         for block in text_blocks(batches):
-            raw, offsets = text_bytes(block.column("text"))
-            sizes = np.maximum(np.diff(offsets) - length + 1, 0)
-            starts = _spread(offsets[:-1], sizes)
-            if not len(starts):
+            raw, offsets, begin, count, key, row = _stretches(block, length)
+            lists = block.column("keys")
+            rows_of = np.repeat(np.arange(len(lists)), pc.fill_null(lists.value_lengths(), 0).to_numpy())
+            wanted = (rows_of << 32) + lists.flatten().to_numpy(zero_copy_only=False).view(np.uint32)
+            shared = np.isin((row << 32) + key.astype(np.uint32), wanted)
+            if not shared.any():
                 continue
-            doc = np.repeat(np.arange(len(sizes)), sizes)
-            key = _least_inside(window_hashes(raw, INNER) * _MIX, length - INNER + 1)[starts]
-            first = np.flatnonzero(np.append(True, (np.diff(key) != 0) | (np.diff(doc) != 0)))
-            count = np.diff(np.append(first, len(starts)))
-            bucket = ((key[first] * _MIX) >> np.uint64(33)) % np.uint64(buckets)
-            order = np.argsort(bucket, kind="stable")
-            first, count, bucket = first[order], count[order], bucket[order].astype(np.int64)
-            ids = block.column("doc_id").to_numpy(zero_copy_only=False)
-            edges = np.append(np.flatnonzero(np.append(True, np.diff(bucket) != 0)), len(bucket))
+            begin, count, key, row = begin[shared], count[shared], key[shared], row[shared]
+            ids, sizes = _ids(block)[row], count + length - 1
+            first, copies, repeats, _ = _first_of_equals(raw.tobytes(), begin, sizes, ids)
+            sent = np.sort(np.append(first, repeats))
+            parts = [(b, sent[x], True) for b, x in _by_bucket(key[sent], buckets)]
+            if len(copies):
+                parts.append((int(ids[0]) % buckets, np.sort(copies), False))
             rows = []
-            for a, b in zip(edges, edges[1:]):
-                begin = starts[first[a:b]]
-                owner = doc[first[a:b]]
-                head = np.stack([np.diff(ids[owner], prepend=0), np.diff(begin - offsets[owner], prepend=0), count[a:b]])
-                text = raw[_spread(begin, count[a:b] + length - 1)]
-                rows.append((int(bucket[a]), compress(head.astype("<i8").tobytes()), compress(text.tobytes())))
+            for bucket, x, with_text in parts:
+                head = np.stack([np.diff(ids[x], prepend=0), np.diff(begin[x] - offsets[row[x]], prepend=0), count[x]])
+                rows.append((bucket, compress(head.astype("<i8").tobytes()),
+                             compress(raw[_spread(begin[x], sizes[x])].tobytes()) if with_text else None))
             yield pa.record_batch([pa.array([r[i] for r in rows], kind) for i, kind in
                                    enumerate((pa.int64(), pa.binary(), pa.binary()))], ["bucket", "heads", "texts"])
 
-    return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(run, "bucket long, heads binary, texts binary")
+    return docs.mapInArrow(run, "bucket long, heads binary, texts binary")
 
 
 def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     """``(doc_id, begin, end)``: stretches of string starts that a document with a smaller id has too."""
+    docs = docs.select("doc_id", "text")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = int(total * 4 // BUCKET_BYTES) + 1
+    buckets = int(total // BUCKET_BYTES) + 1
 
     def run(group: pa.Table) -> pa.Table:
         expand = zstandard.ZstdDecompressor().decompress
-        heads = [np.frombuffer(expand(x), "<i8").reshape(3, -1) for x in group["heads"].to_pylist()]
-        heads = np.concatenate([np.vstack([np.cumsum(h[:2], axis=1), h[2:]]) for h in heads], axis=1)
-        text = np.frombuffer(b"".join([expand(x) for x in group["texts"].to_pylist()]), np.uint8)
-        ids, begins, counts = heads
-        places = np.cumsum(counts + length - 1) - counts - length + 1
-        flags = np.zeros(len(text), bool)
-        # Of equal stretches only the one in the smallest document is compared with other stretches.
-        first, copy = _first_of_equals(text, places, counts + length - 1, ids)
-        flags[_spread(places[copy], counts[copy])] = True
-        starts = _spread(places[first], counts[first])
-        flags[starts[covered_starts(text, starts, np.repeat(ids[first], counts[first]), length)]] = True
-        a, b = _runs(flags)
-        owner = np.searchsorted(places, a, "right") - 1
-        return pa.table({"doc_id": ids[owner], "begin": begins[owner] + a - places[owner], "end": begins[owner] + b - places[owner]})
-
-    return (_stretches(docs, length, buckets).groupBy("bucket")
+        heads, texts, covered = [], [], [np.empty((3, 0), np.int64)]
+        for head, text in zip(group["heads"].to_pylist(), group["texts"].to_pylist()):
+            head = np.frombuffer(expand(head), "<i8").reshape(3, -1)
+            (covered if text is None else heads).append(np.vstack([np.cumsum(head[:2], axis=1), head[2:]]))
+            texts += [] if text is None else [expand(text)]
+        out = [np.stack([h[0], h[1], h[1] + h[2]]) for h in covered]
+        if heads:
+            ids, begins, counts = np.concatenate(heads, axis=1)
+            data = b"".join(texts)
+            text = np.frombuffer(data, np.uint8)
+            places = np.cumsum(counts + length - 1) - counts - length + 1
+            flags = np.zeros(len(text), bool)
+            # Of equal stretches only the one in the smallest document is compared with other stretches.
+            first, copies, repeats, originals = _first_of_equals(data, places, counts + length - 1, ids)
+            flags[_spread(places[copies], counts[copies])] = True
+            starts = _spread(places[first], counts[first])
+            flags[starts[covered_starts(text, starts, np.repeat(ids[first], counts[first]), length)]] = True
+            flags[_spread(places[repeats], counts[repeats])] = flags[_spread(places[originals], counts[originals])]
+            a, b = _runs(flags)
+            owner = np.searchsorted(places, a, "right") - 1
+            out.append(np.stack([ids[owner], begins[owner] + a - places[owner], begins[owner] + b - places[owner]]))
+        return pa.table(dict(zip(("doc_id", "begin", "end"), np.concatenate(out, axis=1))))
+
+    keys = _shared_keys(docs, length, int(total // KEY_BUCKET_BYTES) + 1)
+    keyed = docs.join(keys, F.col("doc_id") == F.col("found_id"), "left").select("doc_id", "text", "keys")
+    return (_shared_stretches(keyed, length, buckets).groupBy("bucket")
             .applyInArrow(run, "doc_id long, begin long, end long"))
 
 

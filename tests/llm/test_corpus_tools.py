@@ -81,11 +81,9 @@ def test_leaks_are_found_with_changed_values_and_not_with_contradictory_ones(spa
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("length", [20, 50])
-def test_repeated_strings_equal_a_direct_search(docs, length):
-    texts = {i: (t or "").encode() for i, t in enumerate(odd_texts())}
+def check_repeated_strings(docs, texts: dict[int, bytes], length: int) -> None:
     first: dict[bytes, int] = {}
-    for i, data in texts.items():
+    for i, data in sorted(texts.items()):
         for p in range(len(data) - length + 1):
             first.setdefault(data[p:p + length], i)
     for row in suffixes.remove_repeated_strings(docs, length).collect():
@@ -93,9 +91,23 @@ def test_repeated_strings_equal_a_direct_search(docs, length):
         gone = {q for p in range(len(data) - length + 1) if first[data[p:p + length]] < row["doc_id"] for q in range(p, p + length)}
         assert row["kept"] == bytes(b for p, b in enumerate(data) if p not in gone)
         assert sum(r["end"] - r["begin"] for r in row["removed"]) == len(gone)
+
+
+@pytest.mark.parametrize("length", [20, 50])
+def test_repeated_strings_equal_a_direct_search(docs, length):
+    check_repeated_strings(docs, {i: (t or "").encode() for i, t in enumerate(odd_texts())}, length)
     assert suffixes.remove_repeated_strings(empty(docs)).count() == 0
 
 
+def test_strings_repeated_within_and_across_documents(spark):
+    rng = np.random.default_rng(5)
+    lines = [words(i, 9) for i in range(8)]
+    lines += [line[k:] for k, line in zip((7, 19, 31), lines)]
+    texts = {i: " ".join(lines[k] for k in rng.integers(0, len(lines), rng.integers(1, 9))) for i in range(60)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    check_repeated_strings(rows, {i: t.encode() for i, t in texts.items()}, 50)
+
+
 def test_merged_shards_are_in_suffix_order():
     rng = np.random.default_rng(2)
     strings = [rng.integers(1, 3, n).astype(np.uint8).tobytes() for n in (30, 41, 25, 60)]
