@@ -36,6 +36,11 @@ class PackedTrees:
         return len(self.roots)
 
 
+def packed_paths(tree: Tree, start: str = "") -> list[str]:
+    """The nodes of a tree in the order in which ``pack`` numbers them."""
+    return sorted((p for p in tree.nodes if p.startswith(start)), key=len)
+
+
 def pack(trees: Sequence[Tree], starts: Sequence[str] | None = None) -> PackedTrees:
     """Pack trees (or their subtrees rooted at ``starts``) into flat node arrays.
 
@@ -50,7 +55,7 @@ def pack(trees: Sequence[Tree], starts: Sequence[str] | None = None) -> PackedTr
     depth = 0
     for k, tree in enumerate(trees):
         start = "" if starts is None else starts[k]
-        paths = sorted((p for p in tree.nodes if p.startswith(start)), key=len)
+        paths = packed_paths(tree, start)
         index = {}
         for p in paths:
             index[p] = len(feature)
@@ -74,6 +79,11 @@ def pack(trees: Sequence[Tree], starts: Sequence[str] | None = None) -> PackedTr
 
 def route(packed: PackedTrees, x: np.ndarray) -> np.ndarray:
     """Predictions ``(n, n_trees)`` of every tree for the rows of ``x``."""
+    return packed.value[leaves(packed, x)]
+
+
+def leaves(packed: PackedTrees, x: np.ndarray) -> np.ndarray:
+    """Number of the node ``(n, n_trees)`` in which each row of ``x`` ends, per tree."""
     n = x.shape[0]
     if packed.n_trees == 0 or n == 0:
         return np.zeros((n, packed.n_trees), np.int32)
@@ -88,7 +98,7 @@ def route(packed: PackedTrees, x: np.ndarray) -> np.ndarray:
         go_left = xv <= packed.threshold[idx]
         nxt = np.where(go_left, packed.left[idx], packed.right[idx])
         idx = np.where(inner, nxt, idx)
-    return packed.value[idx]
+    return idx
 
 
 def root_left(packed: PackedTrees, x: np.ndarray) -> np.ndarray:

@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evoforest.functions.tree_arrays import (PackedTrees, pack, root_left, route, side_starts,
-                                             vote)
+from evoforest.functions.tree_arrays import (PackedTrees, leaves, pack, packed_paths, root_left, route,
+                                             side_starts, vote)
 from evoforest.functions.trees import DEFAULT_MAX_NODES, Tree, collect_trees, tree_chunks
 from evoforest.functions.votes import hard_vote
 from evoforest.sources.flows import NUM_CLASSES, NUM_FEATURES
@@ -480,3 +480,31 @@ def root_side_counts(examples: DataFrame, roots: list[Tree], subs: list[Tree],
         run, "g int, a int, b int, left_correct bigint, right_correct bigint")
     return partial.groupBy("g", "a", "b").agg(F.sum("left_correct").alias("left_correct"),
                                               F.sum("right_correct").alias("right_correct"))
+
+
+def leaf_class_counts(examples: DataFrame, catalog: ModelCatalog, tree_ids: Sequence[int],
+                      num_classes: int = NUM_CLASSES) -> DataFrame:
+    """``tree_id, path, label, n``: how many rows of each class end in each leaf.
+
+    Every task adds up its own rows and emits its counts once."""
+    spark, trees = catalog.spark, catalog.compiled(tree_ids)
+    out = spark.createDataFrame([], "tree_id bigint, path string, label int, n bigint")
+    for chunk in tree_chunks([trees[t] for t in tree_ids], catalog.max_nodes):
+        places = [(i, t.tree_id, path) for i, (t, path) in
+                  enumerate(((t, path) for t in chunk for path in packed_paths(t)), 1)]
+        bc = spark.sparkContext.broadcast(pack(chunk))
+
+        def run(batches: Iterator[pa.RecordBatch], bc=bc, size=(len(places) + 1) * num_classes) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros(size, np.int64)
+            for batch in batches:
+                label = batch.column("label").to_numpy(zero_copy_only=False).astype(np.int64)
+                cells = leaves(bc.value, features_matrix(batch)) * num_classes + label[:, None]
+                counts += np.bincount(cells.ravel(), minlength=size)
+            found = np.flatnonzero(counts)
+            yield pa.record_batch({"node": pa.array(found // num_classes, pa.int32()),
+                                   "label": pa.array(found % num_classes, pa.int32()), "n": pa.array(counts[found])})
+
+        cells = examples.select("label", "features").mapInArrow(run, "node int, label int, n bigint")
+        out = out.unionByName(cells.groupBy("node", "label").agg(F.sum("n").alias("n"))
+                              .join(spark.createDataFrame(places, "node int, tree_id bigint, path string"), "node").drop("node"))
+    return out

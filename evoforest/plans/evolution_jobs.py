@@ -194,7 +194,7 @@ def _evolve(spark: SparkSession, base_dir: str, generations: int | None, seed: i
     counters = ev.crossover_counters(examples, catalog, groups).checkpoint()
     start = spark.createDataFrame(leaf_rows, "model_id bigint, tree_id bigint, leaf boolean")
     models = read_table(spark, base_dir, "models")
-    return examples, catalog, ev.evolve(spark, counters, start, models, generations, seed).checkpoint()
+    return examples, catalog, ev.evolve(counters, start, models, generations, seed).checkpoint()
 
 
 def evolve_population(spark: SparkSession, base_dir: str, generations: int | None = None,

@@ -238,7 +238,9 @@ def ingest_labeled_csv(spark: SparkSession, base_dir: str, out_dir: str | None =
     lines = read_table(spark, base_dir, "flow_lines")
     target = out_dir or new_output_dir(spark, "labeled_csv")
     mode = write_mode(spark, target, overwrite)
-    parsed = csv_lines.parse_lines(lines)
+    staged = new_output_dir(spark, "parsed_lines")
+    csv_lines.parse_lines(lines).write.parquet(staged)
+    parsed = spark.read.parquet(staged)
     csv_lines.valid_examples(parsed).write.mode(mode).parquet(target + "/examples")
     csv_lines.quarantine(parsed).write.mode(mode).parquet(target + "/quarantine")
     examples = spark.read.parquet(target + "/examples")
@@ -250,6 +252,33 @@ def ingest_labeled_csv(spark: SparkSession, base_dir: str, out_dir: str | None =
     return examples.select("file_path", "line_no", "features", "label")
 
 
+def ingest_csv_folder(spark: SparkSession, folder: str, out_dir: str | None = None,
+                      overwrite: bool = False, on_invalid: str = "quarantine") -> DataFrame:
+    """Read every labeled CSV file of a folder, each with its own header, as typed examples.
+
+    Writes ``examples`` (returned: ``file_path, features, label``), ``quarantine`` (invalid lines with
+    file and reason) and ``counts`` (lines read, valid and quarantined per file). With ``on_invalid``
+    'error' an invalid line fails the job before any example is written."""
+    if on_invalid not in ("quarantine", "error"):
+        raise ValueError("on_invalid must be 'quarantine' or 'error'")
+    target = out_dir or new_output_dir(spark, "csv_folder")
+    mode = write_mode(spark, target, overwrite)
+    lines = csv_lines.read_folder(spark, folder)
+    staged = new_output_dir(spark, "parsed_lines")
+    csv_lines.parse_lines(lines).write.parquet(staged)
+    parsed = spark.read.parquet(staged)
+    bad = parsed.where("reason IS NOT NULL").select("file_path", "line", "reason")
+    if on_invalid == "error" and (first := bad.first()):
+        raise ValueError(f"invalid line in {first['file_path']}: {first['reason']}")
+    parsed.where("reason IS NULL").select("file_path", "features", "label").write.mode(mode).parquet(target + "/examples")
+    bad.write.mode(mode).parquet(target + "/quarantine")
+    per_file = parsed.groupBy("file_path").agg(F.count_if(F.col("reason").isNull()).alias("valid"),
+                                               F.count("reason").alias("quarantined"))
+    (lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("lines_read")).join(per_file, "file_path", "left")
+     .na.fill(0).write.mode(mode).parquet(target + "/counts"))
+    return spark.read.parquet(target + "/examples")
+
+
 INGEST_LABELED_CSV_SQL = r"""
 WITH l AS (SELECT file_path, line_no, regexp_replace(line, '\r$', '') AS t FROM flow_lines),
 d AS (SELECT *, list_transform(string_split(t, ','), lambda x: trim(x)) AS f FROM l

@@ -13,10 +13,12 @@ unbiased by selection.
 
 from __future__ import annotations
 
+import itertools
 import time
 from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evoforest.operators import evolution as ev
@@ -53,8 +55,13 @@ def _train_side(examples: DataFrame, pct: float, seed: int, key: str):
 def train_forests(spark: SparkSession, train: DataFrame, params: ForestParams, num_forests: int,
                   seed: int) -> tuple[DataFrame, list[float]]:
     """Pooled node table (forest_no, tree_no, ...) of ``num_forests`` forests, and fit times."""
+    return grow_forests(spark, training_layout(train, params.checked().num_classes), params, num_forests, seed)
+
+
+def grow_forests(spark: SparkSession, laid: DataFrame, params: ForestParams, num_forests: int,
+                 seed: int) -> tuple[DataFrame, list[float]]:
+    """As ``train_forests``, on rows from ``training_layout``, which several calls can share."""
     parts, times = [], []
-    laid = training_layout(train, params.checked().num_classes)
     for f in range(1, num_forests + 1):
         started = time.perf_counter()
         model = fit_laid_out(laid, replace(params, seed=forest_seed(seed, f)))
@@ -126,7 +133,7 @@ def forest_experiment(spark: SparkSession, examples: DataFrame, p: ExperimentPar
         models = spark.createDataFrame([(model_id, size, p.generations)],
                                        "model_id bigint, num_trees int, generations int")
         started = time.perf_counter()
-        history = ev.evolve(spark, counters, start, models, p.generations, p.seed).checkpoint()
+        history = ev.evolve(counters, start, models, p.generations, p.seed).checkpoint()
         evolve_s = (time.perf_counter() - started) / p.generations
         started = time.perf_counter()
         cells = ev.generation_confusion(test, catalog, history.where("generation > 0"),
@@ -215,30 +222,98 @@ def cross_validate_forest(spark: SparkSession, base_dir: str, k: int = 3,
     return spark.createDataFrame(rows, "fold int, flows bigint, correct bigint, accuracy double")
 
 
-DEFAULT_GRID = {"num_trees": (5, 10), "num_forests": (1, 2), "max_depth": (4,),
-                "impurity": ("gini", "entropy"), "training_split": (70.0,)}
+def _predict_with_forest(spark: SparkSession, train: DataFrame, test: DataFrame, params: ForestParams) -> DataFrame:
+    """``label`` and ``prediction`` of the test rows, by the vote of one forest trained on ``train``."""
+    pooled, _ = train_forests(spark, train, params, 1, params.seed)
+    catalog = _catalog(spark, pooled, 0)
+    return scoring.ensemble_votes(test, catalog, catalog.forests(), ["model_id", "forest_no"],
+                                  keep=["label"], keep_schema="label int")
+
+
+def _hits() -> list[Column]:
+    return [F.count(F.lit(1)).alias("flows"), F.count_if(F.col("label") == F.col("prediction")).alias("correct")]
+
+
+def evaluate_next_day(spark: SparkSession, base_dir: str, params: ForestParams = ForestParams()) -> DataFrame:
+    """For each day but the first: how a forest trained on all earlier arrivals predicts its flows.
+
+    Days are UTC days of arrival. ``new_class_flows`` have a class that no training flow has;
+    ``new_class_flagged`` of them are predicted as some attack rather than as benign."""
+    checkpoint_dir(spark)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / 86_400).cast("int"))
+    examples = (valid_flows(read_table(spark, base_dir, "flows"), ["ingested_at"])
+                .select("features", "label", day.alias("day")).checkpoint())
+    classes: dict = {}
+    for r in examples.groupBy("day", "label").count().collect():
+        classes.setdefault(r["day"], {})[r["label"]] = r["count"]
+    rows, days = [], sorted(classes)
+    for i, today in enumerate(days[1:], 1):
+        known = sorted({c for d in days[:i] for c in classes[d]})
+        votes = _predict_with_forest(spark, examples.where(F.col("day") < today), examples.where(F.col("day") == today), params)
+        new = ~F.col("label").isin(known)
+        r = votes.agg(*_hits(), F.count_if(new).alias("new"), F.count_if(new & (F.col("prediction") != 0)).alias("flagged")).first()
+        rows.append((today, sum(sum(classes[d].values()) for d in days[:i]), r["flows"], r["correct"],
+                     r["correct"] / r["flows"], r["new"], r["flagged"]))
+    return spark.createDataFrame(rows, "day date, train_flows bigint, flows bigint, correct bigint, accuracy double, "
+                                       "new_class_flows bigint, new_class_flagged bigint")
+
+
+def labeled_share_curve(spark: SparkSession, base_dir: str, percentages: tuple[int, ...] = (10, 25, 50, 100),
+                        seed: int = 42, params: ForestParams = ForestParams()) -> DataFrame:
+    """Accuracy on the same test flows when only a share of the training flows is labeled.
+
+    The flows of a smaller share are part of every larger one."""
+    checkpoint_dir(spark)
+    train, test = _train_side(_flow_examples(spark, base_dir).checkpoint(), 70.0, seed, "flow_id")
+    rows = []
+    for pct in percentages:
+        labeled = splits.subsample(train, pct / 100, seed)
+        r = _predict_with_forest(spark, labeled, test, params).agg(*_hits()).first()
+        rows.append((pct, labeled.count(), r["flows"], r["correct"], r["correct"] / r["flows"] if r["flows"] else None))
+    return spark.createDataFrame(rows, "labeled_pct int, train_flows bigint, test_flows bigint, correct bigint, accuracy double")
+
+
+DEFAULT_GRID = {"num_trees": (5, 10), "num_forests": (1, 2), "max_depth": (4, 6),
+                "impurity": ("gini", "entropy"), "training_split": (70.0, 80.0)}
 
 
 def grid_search_forest(spark: SparkSession, base_dir: str, grid: dict | None = None,
                        seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Train and evaluate the selected-tree population of every setting of a grid.
 
-    Writes one results row per setting (stage BTSM) in the results-archive layout and returns
-    the rows read back.
+    Forests are trained once for each split, depth and impurity, as many and as large as any setting
+    needs; smaller settings take their first forests and trees. All settings of a split are scored
+    together. Writes one results row per setting (stage BTSM) in the results-archive layout and
+    returns the rows read back.
     """
-    import itertools
     g = {**DEFAULT_GRID, **(grid or {})}
-    ex = _flow_examples(spark, base_dir)
+    checkpoint_dir(spark)
+    ex = _flow_examples(spark, base_dir).checkpoint()
+    shapes = list(itertools.product(g["max_depth"], g["impurity"]))
+    most = max(g["num_forests"])
     rows = []
-    for nt, nf, depth, imp, split in itertools.product(
-            g["num_trees"], g["num_forests"], g["max_depth"], g["impurity"], g["training_split"]):
-        p = ExperimentParams(forest=ForestParams(num_trees=nt, max_depth=depth, impurity=imp,
-                                                 seed=seed),
-                             num_forests=nf, generations=0, train_pct=split, seed=seed)
-        st = forest_experiment(spark, ex, p).where(F.col("name") == "BEST TREES SELECTION MODEL")
-        acc = st.first()["accuracy"]
-        algo = f"{imp}-d{depth}-b{p.forest.max_bins}-{p.forest.subset_strategy}"
-        rows.append(("BEST TREES SELECTION MODEL", acc, algo, nt, nf, float(split), depth, imp))
+    for split in g["training_split"]:
+        train, test = _train_side(ex, split, seed, "flow_id")
+        laid = training_layout(train, NUM_CLASSES)
+        pools = []
+        for i, (depth, imp) in enumerate(shapes):
+            params = ForestParams(num_trees=max(g["num_trees"]), max_depth=depth, impurity=imp, seed=seed)
+            pooled, _ = grow_forests(spark, laid, params, most, seed)
+            pools.append(pooled.withColumn("forest_no", F.col("forest_no") + i * most))
+        catalog = _catalog(spark, reduce(DataFrame.unionByName, pools), 0)
+        correct = scoring.fitness_weights(test, catalog, catalog.all_tree_ids())
+        forests = {e.key[1]: e.tree_ids for e in catalog.forests()}
+        settings, populations = [], []
+        for (i, (depth, imp)), nt, nf in itertools.product(enumerate(shapes), g["num_trees"], g["num_forests"]):
+            pool = [t for f in range(nf) for t in forests[i * most + f + 1][:nt]]
+            best = sorted(pool, key=lambda t: (-correct[t], -t))[:nt]
+            populations.append(Ensemble((len(settings),), sorted(best)))
+            settings.append((nt, nf, float(split), depth, imp))
+        votes = scoring.ensemble_votes(test, catalog, populations, ["model_id"], keep=["label"], keep_schema="label int")
+        for r in votes.groupBy("model_id").agg(*_hits()).collect():
+            nt, nf, split, depth, imp = settings[r["model_id"]]
+            algo = f"{imp}-d{depth}-b{ForestParams.max_bins}-{ForestParams.subset_strategy}"
+            rows.append(("BEST TREES SELECTION MODEL", r["correct"] / r["flows"], algo, nt, nf, split, depth, imp))
     out = spark.createDataFrame(rows, "name string, accuracy double, algo string, num_trees int, "
                                       "num_forests int, training_split double, max_depth int, "
                                       "impurity string")
@@ -248,23 +323,23 @@ def grid_search_forest(spark: SparkSession, base_dir: str, grid: dict | None = N
 
 
 def run_settings(runs: DataFrame, run_id: int | None = None):
-    """The validated settings of one run: the given one, else the cheapest valid run."""
+    """The validated settings of one run: the given one, else the latest finished run with valid ones."""
     v = rn.validate_run_args(runs).where("valid")
-    if run_id is not None:
-        v = v.where(F.col("run_id") == run_id)
-    cost = F.col("num_trees") * F.col("num_forests") * (F.col("generations") + 1)
-    row = v.orderBy(cost, "run_id").first()
+    finished = runs.where("status = 'finished'").select("run_id", "submitted_at")
+    row = (v.where(F.col("run_id") == run_id).first() if run_id is not None
+           else v.join(finished, "run_id").orderBy(F.desc("submitted_at"), F.desc("run_id")).first())
     if row is None:
         raise ValueError("no valid run to take settings from")
     return row
 
 
-def run_experiment(spark: SparkSession, base_dir: str, run_id: int | None = None) -> DataFrame:
+def run_experiment(spark: SparkSession, base_dir: str, run_id: int | None = None,
+                   validation_pct: float = 0.0) -> DataFrame:
     """Whole experiment from raw labeled CSV lines with one run's validated settings.
 
-    Ingests ``flow_lines``, takes the settings of ``run_id`` (default: the valid run with the
-    fewest trees to train), and reports every stage: each forest, the selection and every
-    generation.
+    Ingests ``flow_lines``, takes the settings of ``run_id`` (default: the latest finished run), and
+    reports every stage: each forest, the selection and every generation. ``fitness_on`` tells
+    which flows the trees were selected on: the test side, or a validation share of the training side.
     """
     s = run_settings(read_table(spark, base_dir, "runs"), run_id)
     parsed = csv_lines.parse_lines(read_table(spark, base_dir, "flow_lines"),
@@ -277,6 +352,7 @@ def run_experiment(spark: SparkSession, base_dir: str, run_id: int | None = None
                             subset_strategy=s["subset_strategy"],
                             num_classes=int(s["num_classes"])),
         num_forests=int(s["num_forests"]), generations=int(s["generations"]),
-        train_pct=float(s["training_split"]))
+        train_pct=float(s["training_split"]), validation_pct=validation_pct)
     stages = forest_experiment(spark, ex, p, key="example_id", model_id=int(s["run_id"]))
-    return stages.select(F.lit(int(s["run_id"])).cast("bigint").alias("run_id"), "*")
+    return stages.select(F.lit(int(s["run_id"])).cast("bigint").alias("run_id"), "*",
+                         F.lit("validation" if validation_pct > 0 else "test").alias("fitness_on"))

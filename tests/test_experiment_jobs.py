@@ -101,3 +101,19 @@ def test_csv_lines_golden(spark):
     assert ok == [(2, 3), (3, 3), (11, 2)]
     bad = {r.line_no for r in csv_lines.quarantine(parsed).collect()}
     assert bad == {4, 5, 6, 7, 9, 10}
+
+
+def test_csv_folder_reads_every_file_and_counts_its_lines(spark, tmp_path):
+    good = ",".join(str(i) for i in range(20))
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text(f"{csv_lines.HEADER}\n{good},3\n{good},n/a\n")
+    (tmp_path / "in" / "b.csv").write_bytes(f"{csv_lines.HEADER}\r\n{good},2.0\r\n{good},2.0\r\n".encode())
+    (tmp_path / "in" / "c.csv").write_text(csv_lines.HEADER + "\n")
+    rows = xj.ingest_csv_folder(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
+    assert sorted((r.file_path[-5:], r.label) for r in rows) == [("a.csv", 3), ("b.csv", 2), ("b.csv", 2)]
+    assert all(r.features == [float(i) for i in range(20)] for r in rows)
+    counts = {r.file_path[-5:]: tuple(r)[1:] for r in spark.read.parquet(str(tmp_path / "out" / "counts")).collect()}
+    assert counts == {"a.csv": (3, 1, 1), "b.csv": (3, 2, 0), "c.csv": (1, 0, 0)}
+    with pytest.raises(ValueError, match="bad_label"):
+        xj.ingest_csv_folder(spark, str(tmp_path / "in"), str(tmp_path / "none"), on_invalid="error")
+    assert not (tmp_path / "none").exists()

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from evoforest.plans import model_jobs as mj
 from evoforest.plans import structure_jobs as sj
+from evoforest.plans.common import load_catalog
 from tests.oracle import assert_same, duck_rows
 
 CASES = [
@@ -14,6 +16,7 @@ CASES = [
     ("tree_lineage", sj.tree_lineage, sj.TREE_LINEAGE_SQL),
     ("validate_saved_model", sj.validate_saved_model, sj.VALIDATE_SAVED_MODEL_SQL),
     ("save_load_model", sj.save_load_model, sj.SAVE_LOAD_MODEL_SQL),
+    ("feature_importance", sj.feature_importance, sj.FEATURE_IMPORTANCE_SQL),
 ]
 
 
@@ -56,3 +59,14 @@ def test_report_matches_metrics(spark, small_dir, tmp_path):
         matrix = [ls[4 + i] for i in range(1, k + 1)]
         assert all(len(x.split("  ")) == k for x in matrix)
     assert (tmp_path / "rep").exists()
+
+
+def test_damaged_trees_are_not_loaded(spark, small_dir, tmp_path):
+    for name in ("trees", "models", "tree_nodes"):
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        if name == "tree_nodes":
+            damaged = table.where("path = 'L'").agg(F.min("tree_id")).first()[0]
+            table = table.where((F.col("tree_id") != damaged) | (F.col("path") != "L"))
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    everything = set(load_catalog(spark, small_dir).all_tree_ids())
+    assert everything - set(load_catalog(spark, str(tmp_path)).all_tree_ids()) == {damaged}

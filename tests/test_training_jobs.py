@@ -88,3 +88,41 @@ def test_run_experiment_stages(spark, small_dir):
     for r in st:
         assert 0 <= r.accuracy <= 1 and r.n > 0
         assert r.weighted_recall == pytest.approx(r.accuracy)
+
+
+def test_registered_experiment_selects_on_a_validation_share(spark, small_dir):
+    runs = spark.read.parquet(small_dir + "/runs.parquet")
+    smallest = min((r for r in tj.rn.validate_run_args(runs).where("valid").collect()),
+                   key=lambda r: (r.num_trees * r.num_forests, r.generations, r.run_id))
+    st = tj.run_experiment(spark, small_dir, smallest.run_id, validation_pct=20).collect()
+    assert len(st) == smallest.num_forests + 1 + smallest.generations
+    assert {(r.run_id, r.fitness_on) for r in st} == {(smallest.run_id, "validation")}
+
+
+def test_cross_validation_predicts_every_flow_once(spark, small_dir):
+    folds = tj.cross_validate_forest(spark, small_dir, 2, ForestParams(num_trees=2, max_depth=3)).collect()
+    assert [r.fold for r in folds] == [0, 1]
+    assert sum(r.flows for r in folds) == valid_flows(spark.read.parquet(small_dir + "/flows.parquet")).count()
+    assert all(r.accuracy == r.correct / r.flows > 0.5 for r in folds)
+
+
+def test_grid_has_a_row_for_each_setting(spark, small_dir):
+    grid = {"num_trees": (1, 3), "num_forests": (1, 2), "max_depth": (2, 4), "impurity": ("gini",), "training_split": (70.0,)}
+    rows = tj.grid_search_forest(spark, small_dir, grid).collect()
+    assert len({(r.num_trees, r.num_forests, r.max_depth) for r in rows}) == len(rows) == 8
+    assert all(0.5 < r.accuracy <= 1 for r in rows)
+
+
+def test_next_day_laws(spark, small_dir):
+    rows = sorted(tj.evaluate_next_day(spark, small_dir, ForestParams(num_trees=2, max_depth=3)).collect())
+    assert all(a.train_flows + a.flows == b.train_flows for a, b in zip(rows, rows[1:]))
+    assert rows[-1].train_flows + rows[-1].flows == valid_flows(spark.read.parquet(small_dir + "/flows.parquet")).count()
+    for r in rows:
+        assert r.correct <= r.flows - r.new_class_flows and r.new_class_flagged <= r.new_class_flows
+
+
+def test_labeled_share_laws(spark, small_dir):
+    rows = tj.labeled_share_curve(spark, small_dir, (25, 100), params=ForestParams(num_trees=2, max_depth=3)).collect()
+    assert [r.labeled_pct for r in rows] == [25, 100] and rows[0].test_flows == rows[1].test_flows
+    assert rows[0].train_flows < rows[1].train_flows
+    assert rows[1].train_flows + rows[1].test_flows == valid_flows(spark.read.parquet(small_dir + "/flows.parquet")).count()
