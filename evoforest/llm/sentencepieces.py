@@ -57,16 +57,22 @@ class PieceCodec:
         """Whether merging the characters of two pieces gives these two pieces again."""
         if len(self.beside) > 1_000_000:
             self.beside.clear()
-        a, b, score = self.pieces[left], self.pieces[right], self.score
-        parts = [*a, *b]
-        while True:
-            joined = [score.get(x + y) for x, y in zip(parts, parts[1:])]
-            best = max((s for s in joined if s is not None), default=None)
-            if best is None:
-                break
+        a, b, score = self.pieces[left], self.pieces[right], self.score.get
+        low = float("-inf")
+        parts, cut = [*a, *b], len(a)
+        joined = [score(x + y, low) for x, y in zip(parts, parts[1:])]
+        while (best := max(joined, default=low)) > low:
             i = joined.index(best)
+            if i == cut - 1:  # merges across the two pieces
+                break
+            cut -= i < cut
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        apart = self.beside[left * len(self.pieces) + right] = parts == [a, b]
+            del joined[i]
+            if i:
+                joined[i - 1] = score(parts[i - 1] + parts[i], low)
+            if i < len(joined):
+                joined[i] = score(parts[i] + parts[i + 1], low)
+        apart = self.beside[left * len(self.pieces) + right] = parts == [a, b] and best == low
         return apart
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
