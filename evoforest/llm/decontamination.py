@@ -1,10 +1,12 @@
 """Find documents that contain benchmark items, also with changed names, numbers or units.
 
-Texts are reduced to templates: numbers, units that follow a number, and capitalised words inside
-a sentence become typed placeholders, the rest is lower-cased without punctuation. Windows of
-template words are joined by hash. Where enough of an item's windows occur in a document, the
-values behind the placeholders are compared: along one alignment each value of the item has to
-stand for one and the same value of the document, as it does in a re-parameterised question.
+Texts are reduced to templates: numbers, units that follow a number, and capitalised words become
+typed placeholders, the rest is lower-cased without punctuation. A capitalised word that begins a
+sentence or a line may be a name or any other word, so each text has a second template in which
+those are ordinary words. Windows of template words are joined by hash. Where enough of an item's
+windows occur in a document, the values behind the placeholders are compared: along one alignment
+each value of the item has to stand for one and the same value of the document, as it does in a
+re-parameterised question.
 
 Everything is expressed in DataFrame functions.
 """
@@ -27,9 +29,10 @@ UNITS = ("mm cm m km in ft mi mg g kg t lb oz ml cl l gal s sec min h hr hrs d m
 #: Placeholders are private-use characters, which ordinary text does not contain.
 NAME, NUMBER, UNIT = "\ue001", "\ue002", "\ue003"
 _MARKS = f"{NAME}{NUMBER}{UNIT}"
-_NAME_PATTERN = r"\p{Lu}(?<=[\p{L}\p{N},;:] .)\p{Ll}+"
+_NAME_PATTERN = rf"\p{{Lu}}(?<![\p{{L}}\p{{N}}{_MARKS}].)\p{{Ll}}+"
+_INNER_NAME_PATTERN = rf"\p{{Lu}}(?<=[\p{{L}}\p{{N}}{_MARKS},;:] .)\p{{Ll}}+"
 _NUMBER_PATTERN = r"[0-9]+(?:[.,:/][0-9]+)*"
-_UNIT_PATTERN = (f"{NUMBER}( ?)(?i:"
+_UNIT_PATTERN = (f"{NUMBER}([\\s\\p{{Z}}]*)(?i:"
                  + "|".join(u if u.isalpha() else f"\\Q{u}\\E" for u in sorted(UNITS, key=len, reverse=True))
                  + r")(?![\p{L}\p{N}])")
 
@@ -48,11 +51,13 @@ def plain_words(text: Column) -> Column:
     return _split(F.regexp_replace(text, r"(?<=[0-9])[.,:/](?=[0-9])", ""))
 
 
-def template_words(text: Column) -> Column:
-    """The words of a text with placeholders, as many as ``plain_words`` gives."""
-    text = F.regexp_replace(text, _NAME_PATTERN, NAME)
+def template_words(text: Column, first_words: bool = True) -> Column:
+    """The words of a text with placeholders, as many as ``plain_words`` gives.
+
+    Without ``first_words``, capitalised words are names only inside a sentence."""
     text = F.regexp_replace(text, _NUMBER_PATTERN, NUMBER)
-    return _split(F.regexp_replace(text, _UNIT_PATTERN, f"{NUMBER}$1{UNIT}"))
+    text = F.regexp_replace(text, _UNIT_PATTERN, f"{NUMBER}$1{UNIT}")
+    return _split(F.regexp_replace(text, _NAME_PATTERN if first_words else _INNER_NAME_PATTERN, NAME))
 
 
 def _is_open(word: Column) -> Column:
@@ -73,14 +78,21 @@ def _small(table: DataFrame, rows: int) -> DataFrame:
 
 
 def _index(benchmark: DataFrame, window: int) -> DataFrame:
-    """Per item its words and its window hashes, null for windows of placeholders only."""
+    """Per item its words and the hashes of its windows in both templates, null for windows of
+    placeholders only. ``keys`` tells different windows apart, ``total`` counts them."""
+    def closed_hashes(words: str) -> Column:
+        return F.transform(window_hashes(F.col(words), window), lambda h, i: F.when(
+            F.exists(F.slice(words, i + 1, window), lambda w: ~_is_open(w)), h))
+
     words = (benchmark.where("text IS NOT NULL AND item_id IS NOT NULL")
-             .select("item_id", template_words(F.col("text")).alias("template"), plain_words(F.col("text")).alias("plain"))
+             .select("item_id", template_words(F.col("text")).alias("template"),
+                     template_words(F.col("text"), False).alias("inner"), plain_words(F.col("text")).alias("plain"))
              .distinct())
-    hashed = words.select("*", F.transform(
-        window_hashes(F.col("template"), window), lambda h, i: F.when(
-            F.exists(F.slice("template", i + 1, window), lambda w: ~_is_open(w)), h)).alias("hashes"))
-    return (hashed.select("*", F.size(F.array_distinct(F.array_compact("hashes"))).alias("total"))
+    hashed = words.select("item_id", "template", "plain", closed_hashes("template").alias("hashes"),
+                          closed_hashes("inner").alias("inner_hashes"), window_hashes(F.col("template"), window).alias("keys"))
+    hashed = hashed.withColumn("keys", F.transform("keys", lambda k, i: F.when(
+        F.coalesce(F.get("hashes", i), F.get("inner_hashes", i)).isNotNull(), k)))
+    return (hashed.select("*", F.size(F.array_distinct(F.array_compact("keys"))).alias("total"))
             .where("total > 0"))
 
 
@@ -97,14 +109,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 5, least_sha
     checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", F.col("text").alias("doc_text")).where("doc_text IS NOT NULL")
     items = _index(benchmark, window).checkpoint()
-    windows = items.select("item_id", "total", F.explode(F.array_distinct(F.array_compact("hashes"))).alias("hash"))
+    keyed = [F.transform(hashes, lambda h, i: F.struct(F.get("keys", i).alias("key"), h.alias("hash")))
+             for hashes in ("hashes", "inner_hashes")]
+    windows = (items.select("item_id", "total", F.explode(F.concat(*keyed)).alias("w"))
+               .select("item_id", "total", "w.*").where("hash IS NOT NULL").distinct())
+    # Both templates in one list. No item has the empty word between them.
+    words = F.concat(template_words(F.col("doc_text")), F.array(F.lit("")), template_words(F.col("doc_text"), False))
     # One row per window here, not an array of hashes, so that hashing runs as compiled code.
-    places = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1))))
-    found = (docs.select("doc_id", template_words(F.col("doc_text")).alias("words"))
+    places = F.explode(F.sequence(F.lit(1), F.size("words")))
+    found = (docs.select("doc_id", words.alias("words"))
              .select("doc_id", "words", places.alias("at"))
              .select("doc_id", F.xxhash64(F.slice("words", F.col("at"), window)).alias("hash"))
              .join(_small(windows, broadcast_rows), "hash")
-             .groupBy("doc_id", "item_id").agg(F.size(F.collect_set("hash")).alias("n"), F.max("total").alias("total"))
+             .groupBy("doc_id", "item_id").agg(F.size(F.collect_set("key")).alias("n"), F.max("total").alias("total"))
              .where(F.col("n") >= least_share * F.col("total")).select("doc_id", "item_id").checkpoint())
     pairs = docs.join(_small(found, broadcast_rows), "doc_id").join(items, "item_id")
     return _consistent(pairs, window, least_share)
@@ -117,14 +134,18 @@ def _consistent(pairs: DataFrame, window: int, least_share: float) -> DataFrame:
             w.alias("template"), F.get("plain", j + k - 1).alias("item_value"), F.get(doc_words, i + k).alias("doc_value"))),
             lambda v: _is_open(v["template"]))
 
-    # Each window of the document that the item has too, and the values in it.
-    matches = _let(plain_words(F.col("doc_text")), lambda doc_words: F.transform(
-        F.filter(F.transform(window_hashes(template_words(F.col("doc_text")), window),
-                             lambda h, i: F.struct(h.alias("hash"), i.alias("at"))),
-                 lambda m: F.array_contains("hashes", m["hash"])),
-        lambda m: _let(F.array_position("hashes", m["hash"]).cast("int"), lambda j: F.struct(
-            m["hash"].alias("hash"), (m["at"] - j).alias("shift"), values(m["at"], j, doc_words).alias("values")))))
-    aligned = (pairs.select("doc_id", "item_id", "total", F.explode(matches).alias("m"))
+    def matches(hashes: str, words: Column, doc_words: Column) -> Column:
+        """Each window of the document that the item has too, and the values in it."""
+        return F.transform(
+            F.filter(F.transform(window_hashes(words, window), lambda h, i: F.struct(h.alias("hash"), i.alias("at"))),
+                     lambda m: F.array_contains(hashes, m["hash"])),
+            lambda m: _let(F.array_position(hashes, m["hash"]).cast("int"), lambda j: F.struct(
+                F.get("keys", j - 1).alias("key"), (m["at"] - j).alias("shift"), values(m["at"], j, doc_words).alias("values"))))
+
+    both = _let(plain_words(F.col("doc_text")), lambda doc_words: F.concat(
+        matches("hashes", template_words(F.col("doc_text")), doc_words),
+        matches("inner_hashes", template_words(F.col("doc_text"), False), doc_words)))
+    aligned = (pairs.select("doc_id", "item_id", "total", F.explode(both).alias("m"))
                .select("doc_id", "item_id", "total", "m.*"))
     alignment = ["doc_id", "item_id", "shift"]
     per_value = (aligned.select(*alignment, F.explode("values").alias("v"))
@@ -136,7 +157,7 @@ def _consistent(pairs: DataFrame, window: int, least_share: float) -> DataFrame:
     return (aligned.join(judged, alignment, "left")
             .where("torn IS NULL OR NOT exists(values, v -> array_contains(torn, v.item_value))")
             .groupBy("doc_id", "item_id").agg(
-                (F.size(F.collect_set("hash")) / F.max("total")).alias("share"),
+                (F.size(F.collect_set("key")) / F.max("total")).alias("share"),
                 F.coalesce(F.max("changed"), F.lit(0)).alias("changed_values"))
             .where(F.col("share") >= least_share))
 

@@ -81,6 +81,16 @@ def test_leaks_are_found_with_changed_values_and_not_with_contradictory_ones(spa
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_are_found_with_other_names_and_line_breaks_at_sentence_starts(spark):
+    item = "Tom has 12 apples. Tom gives 5 to Anna. How many apples does Tom have left?"
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    texts = {1: item.replace("Tom", "Bob"), 2: item.replace(" ", "\n"), 3: item.replace(". How", ": how"),
+             4: item.replace("Tom gives", "Bob gives").replace("does Tom", "does Jim"), 5: f"{words(1, 30)}. {item} {words(2, 30)}"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r["doc_id"]: r["changed_values"] for r in decontamination.find_leaks(docs, items).collect()}
+    assert found == {1: 1, 2: 0, 3: 0, 5: 0}
+
+
 def check_repeated_strings(docs, texts: dict[int, bytes], length: int) -> None:
     first: dict[bytes, int] = {}
     for i, data in sorted(texts.items()):
