@@ -32,9 +32,9 @@ _MARKS = f"{NAME}{NUMBER}{UNIT}"
 _NAME_PATTERN = rf"\p{{Lu}}(?<![\p{{L}}\p{{N}}{_MARKS}].)\p{{Ll}}+"
 _INNER_NAME_PATTERN = rf"\p{{Lu}}(?<=[\p{{L}}\p{{N}}{_MARKS},;:] .)\p{{Ll}}+"
 _NUMBER_PATTERN = r"[0-9]+(?:[.,:/][0-9]+)*"
-_UNIT_PATTERN = (f"{NUMBER}([\\s\\p{{Z}}]*)(?i:"
-                 + "|".join(u if u.isalpha() else f"\\Q{u}\\E" for u in sorted(UNITS, key=len, reverse=True))
-                 + r")(?![\p{L}\p{N}])")
+#: A unit that is a symbol is no word of its own, so it joins its number without the space.
+_UNIT_PATTERN = (rf"{NUMBER}(?:[\s\p{{Z}}]*[{''.join(u for u in UNITS if not u.isalpha())}]|([\s\p{{Z}}]*)(?i:"
+                 + "|".join(sorted(filter(str.isalpha, UNITS), key=len, reverse=True)) + r"))(?![\p{L}\p{N}])")
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -43,7 +43,8 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _split(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), rf"[^\p{{L}}\p{{N}}{_MARKS}]+"), lambda w: w != "")
+    # The dot above (U+0307) is what lower-casing makes of a part of the Turkish capital i.
+    return F.filter(F.split(F.lower(text), rf"[^\p{{L}}\p{{N}}\u0307{_MARKS}]+"), lambda w: w != "")
 
 
 def plain_words(text: Column) -> Column:
@@ -79,19 +80,18 @@ def _small(table: DataFrame, rows: int) -> DataFrame:
 
 def _index(benchmark: DataFrame, window: int) -> DataFrame:
     """Per item its words and the hashes of its windows in both templates, null for windows of
-    placeholders only. ``keys`` tells different windows apart, ``total`` counts them."""
-    def closed_hashes(words: str) -> Column:
+    placeholders only. ``keys`` tells different windows apart, ``total`` counts them; a window counts
+    when the template with fewer placeholders, ``inner``, has a word in it."""
+    def closed_hashes(words: str, closed_in: str) -> Column:
         return F.transform(window_hashes(F.col(words), window), lambda h, i: F.when(
-            F.exists(F.slice(words, i + 1, window), lambda w: ~_is_open(w)), h))
+            F.exists(F.slice(closed_in, i + 1, window), lambda w: ~_is_open(w)), h))
 
     words = (benchmark.where("text IS NOT NULL AND item_id IS NOT NULL")
              .select("item_id", template_words(F.col("text")).alias("template"),
                      template_words(F.col("text"), False).alias("inner"), plain_words(F.col("text")).alias("plain"))
              .distinct())
-    hashed = words.select("item_id", "template", "plain", closed_hashes("template").alias("hashes"),
-                          closed_hashes("inner").alias("inner_hashes"), window_hashes(F.col("template"), window).alias("keys"))
-    hashed = hashed.withColumn("keys", F.transform("keys", lambda k, i: F.when(
-        F.coalesce(F.get("hashes", i), F.get("inner_hashes", i)).isNotNull(), k)))
+    hashed = words.select("item_id", "template", "plain", closed_hashes("template", "template").alias("hashes"),
+                          closed_hashes("inner", "inner").alias("inner_hashes"), closed_hashes("template", "inner").alias("keys"))
     return (hashed.select("*", F.size(F.array_distinct(F.array_compact("keys"))).alias("total"))
             .where("total > 0"))
 

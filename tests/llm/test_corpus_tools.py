@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from tokenizers import Tokenizer
@@ -91,6 +92,18 @@ def test_leaks_are_found_with_other_names_and_line_breaks_at_sentence_starts(spa
     assert found == {1: 1, 2: 0, 3: 0, 5: 0}
 
 
+def test_leaks_are_found_after_symbol_units(spark):
+    item = "Anna met Tom and Anna paid Tom 40 € for 3 books, then Tom gave Anna 3 more books for 40 € again."
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    texts = {1: f"It grew by 5 % last year. {item}", 2: f"In İzmir it cost 20 € or 7 °C. {item}", 3: item.replace(" €", "€")}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = decontamination.find_leaks(docs, items).collect()
+    assert {r["doc_id"]: (r["share"], r["changed_values"]) for r in found} == dict.fromkeys(texts, (1.0, 0))
+    sizes = docs.selectExpr("text AS t").select(F.size(decontamination.plain_words(F.col("t"))),
+                                                F.size(decontamination.template_words(F.col("t"))))
+    assert all(plain == template for plain, template in sizes.collect())
+
+
 def check_repeated_strings(docs, texts: dict[int, bytes], length: int) -> None:
     first: dict[bytes, int] = {}
     for i, data in sorted(texts.items()):
