@@ -31,9 +31,10 @@ def chunk_bounds(raw: np.ndarray, offsets: np.ndarray, cut_bits: int = 5) -> np.
     cuts = np.flatnonzero(gear < (1 << (16 - cut_bits))) + 1
     cuts = cuts[cuts < len(raw)]
     cuts = cuts[(raw[cuts] & 0xC0) != 0x80]
+    # Cuts near a document's begin depend on the text before it, so they must not displace others.
+    cuts = cuts[cuts - offsets[np.searchsorted(offsets, cuts, "right") - 1] >= WINDOW]
     cuts = cuts[np.diff(cuts, prepend=-WINDOW) >= WINDOW]
-    begins = offsets[np.searchsorted(offsets, cuts, "right") - 1]
-    return np.union1d(cuts[cuts - begins >= WINDOW], offsets[1:][np.diff(offsets) > 0])
+    return np.union1d(cuts, offsets[1:][np.diff(offsets) > 0])
 
 
 def _digests(raw: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -164,6 +164,15 @@ def test_chunks_resist_insertions():
     assert len(chunks(text) - chunks("inserted words " + text)) <= 2
 
 
+def test_chunks_of_a_text_do_not_depend_on_the_text_before_it():
+    text = words(9, 60).encode()
+    alone = substrings.chunk_bounds(np.frombuffer(text, np.uint8), np.array([0, len(text)])).tolist()
+    for seed in range(200):
+        before = words(seed, 20).encode()
+        ends = substrings.chunk_bounds(np.frombuffer(before + text, np.uint8), np.array([0, len(before), len(before + text)]))
+        assert [e - len(before) for e in ends.tolist() if e > len(before)] == alone
+
+
 def test_quality_is_learned_and_held_out_rows_are_predicted(spark):
     rows = [(i, words(i, 40) if i % 2 else "!! ".join(words(i, 40).upper().split()), "x", "x") for i in range(300)]
     docs = spark.createDataFrame([*rows, (900, None, "x", "x"), (901, "", "x", "x"), rows[0]], DOCS)
