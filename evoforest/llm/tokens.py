@@ -36,7 +36,8 @@ class TextEncoder:
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        #: Strings that have an id of their own wherever they stand, also inside a word.
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         size = self.tokenizer.get_vocab_size()
         self.opens = np.array([(self.tokenizer.id_to_token(i) or "")[:1] == "Ġ" for i in range(size)])
         self.words = WordCache(self._encode_words)
@@ -50,8 +51,8 @@ class TextEncoder:
         return ids, np.flatnonzero(self.opens[ids])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text as little-endian 32-bit integers, without special tokens."""
-        plain = [_LOOSE_SPACE.search(t) is None for t in texts]
+        """Token ids of each text as little-endian 32-bit integers, without special tokens around it."""
+        plain = [_LOOSE_SPACE.search(t) is None and not any(a in t for a in self.added) for t in texts]
         words = [t.split(" ") for t, p in zip(texts, plain) if p]
         rest = iter(self.words.encode_texts([w[1:] for w in words]))
         first = iter(words)

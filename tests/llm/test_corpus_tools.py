@@ -199,6 +199,14 @@ def test_token_files_give_back_every_id_in_order(docs, tmp_path, bit_planes):
         start += len(ids)
 
 
+def test_strings_of_added_tokens_get_their_own_id():
+    text = tokens.read_tokenizer(tokenizer_file("byte_bpe_50k.json"))
+    texts = ["<|endoftext|>", "one <|endoftext|> two", "one<|endoftext|>two three", "one two three"]
+    want = [e.ids for e in Tokenizer.from_str(text).encode_batch(texts, add_special_tokens=False)]
+    assert want[0] == [50256]
+    assert [np.frombuffer(x, "<i4").tolist() for x in tokens.TextEncoder(text).encode(texts)] == want
+
+
 def test_context_limits_equal_direct_sums(spark):
     lengths = [0, 0, 3, 3, 5, 9000, 4096, 4095, 12]
     table = spark.createDataFrame([(n,) for n in lengths], "n_tokens long")
