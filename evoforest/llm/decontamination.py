@@ -65,7 +65,7 @@ def _is_open(word: Column) -> Column:
     return word.rlike(f"[{_MARKS}]")
 
 
-def window_hashes(words: Column, size: int) -> Column:
+def window_hashes(words: Column, size: int | Column) -> Column:
     """Hashes of all windows of ``size`` words; a shorter text is one window, none has no window."""
     none = F.array().cast("array<bigint>")
     return _let(words, lambda ws: F.when(F.size(ws) == 0, none).otherwise(F.transform(
@@ -103,8 +103,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 5, least_sha
     An item counts as contained when a document has at least ``least_share`` of its different
     template windows with consistent values; windows of placeholders only do not count. Returns
     ``doc_id``, ``item_id``, ``share`` and ``changed_values``, how many of the item's values the
-    document replaces. Null and empty texts match nothing; repeated rows do not change the result;
-    further columns are ignored. Tables of up to ``broadcast_rows`` rows are broadcast.
+    document replaces. An item shorter than a window is found only with its own values, as a few
+    words with any values occur everywhere. Null and empty texts match nothing; repeated rows do not
+    change the result; further columns are ignored. Tables of up to ``broadcast_rows`` rows are broadcast.
     """
     checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", F.col("text").alias("doc_text")).where("doc_text IS NOT NULL")
@@ -117,9 +118,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 5, least_sha
     words = F.concat(template_words(F.col("doc_text")), F.array(F.lit("")), template_words(F.col("doc_text"), False))
     # One row per window here, not an array of hashes, so that hashing runs as compiled code.
     places = F.explode(F.sequence(F.lit(1), F.size("words")))
+    # At most ``window`` numbers: the window's, and the lengths of shorter items.
+    sizes = [r["n"] for r in items.select(F.least(F.size("template"), F.lit(window)).alias("n")).distinct().collect()]
+    hashes = [F.xxhash64(F.slice("words", F.col("at"), n)) for n in sizes or [window]]
     found = (docs.select("doc_id", words.alias("words"))
              .select("doc_id", "words", places.alias("at"))
-             .select("doc_id", F.xxhash64(F.slice("words", F.col("at"), window)).alias("hash"))
+             .select("doc_id", (F.explode(F.array(*hashes)) if len(hashes) > 1 else hashes[0]).alias("hash"))
              .join(_small(windows, broadcast_rows), "hash")
              .groupBy("doc_id", "item_id").agg(F.size(F.collect_set("key")).alias("n"), F.max("total").alias("total"))
              .where(F.col("n") >= least_share * F.col("total")).select("doc_id", "item_id").checkpoint())
@@ -134,10 +138,12 @@ def _consistent(pairs: DataFrame, window: int, least_share: float) -> DataFrame:
             w.alias("template"), F.get("plain", j + k - 1).alias("item_value"), F.get(doc_words, i + k).alias("doc_value"))),
             lambda v: _is_open(v["template"]))
 
+    size = F.least(F.size("template"), F.lit(window))
+
     def matches(hashes: str, words: Column, doc_words: Column) -> Column:
         """Each window of the document that the item has too, and the values in it."""
         return F.transform(
-            F.filter(F.transform(window_hashes(words, window), lambda h, i: F.struct(h.alias("hash"), i.alias("at"))),
+            F.filter(F.transform(window_hashes(words, size), lambda h, i: F.struct(h.alias("hash"), i.alias("at"))),
                      lambda m: F.array_contains(hashes, m["hash"])),
             lambda m: _let(F.array_position(hashes, m["hash"]).cast("int"), lambda j: F.struct(
                 F.get("keys", j - 1).alias("key"), (m["at"] - j).alias("shift"), values(m["at"], j, doc_words).alias("values"))))
@@ -145,8 +151,8 @@ def _consistent(pairs: DataFrame, window: int, least_share: float) -> DataFrame:
     both = _let(plain_words(F.col("doc_text")), lambda doc_words: F.concat(
         matches("hashes", template_words(F.col("doc_text")), doc_words),
         matches("inner_hashes", template_words(F.col("doc_text"), False), doc_words)))
-    aligned = (pairs.select("doc_id", "item_id", "total", F.explode(both).alias("m"))
-               .select("doc_id", "item_id", "total", "m.*"))
+    aligned = (pairs.select("doc_id", "item_id", "total", (size < window).alias("short"), F.explode(both).alias("m"))
+               .select("doc_id", "item_id", "total", "short", "m.*"))
     alignment = ["doc_id", "item_id", "shift"]
     per_value = (aligned.select(*alignment, F.explode("values").alias("v"))
                  .groupBy(*alignment, F.col("v.item_value").alias("item_value"))
@@ -156,6 +162,7 @@ def _consistent(pairs: DataFrame, window: int, least_share: float) -> DataFrame:
         F.count_if((F.col("low") == F.col("high")) & (F.col("low") != F.col("item_value"))).alias("changed"))
     return (aligned.join(judged, alignment, "left")
             .where("torn IS NULL OR NOT exists(values, v -> array_contains(torn, v.item_value))")
+            .where("NOT short OR changed IS NULL OR (changed = 0 AND size(torn) = 0)")
             .groupBy("doc_id", "item_id").agg(
                 (F.size(F.collect_set("key")) / F.max("total")).alias("share"),
                 F.coalesce(F.max("changed"), F.lit(0)).alias("changed_values"))

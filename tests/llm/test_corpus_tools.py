@@ -104,6 +104,15 @@ def test_leaks_are_found_after_symbol_units(spark):
     assert all(plain == template for plain, template in sizes.collect())
 
 
+def test_items_shorter_than_a_window_are_found_with_their_own_values(spark):
+    items = spark.createDataFrame([(1, "Otters sing at 7"), (2, "purple moss")], "item_id long, text string")
+    texts = {1: f"{words(1, 30)}. Otters sing at 7. {words(2, 30)}", 2: f"Rowers sing at 7. {words(3, 30)}",
+             3: f"{words(4, 30)} otters sing at 8", 4: f"{words(5, 9)} purple moss {words(6, 9)}", 5: "Purple. Moss", 6: "moss purple"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = decontamination.find_leaks(docs, items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (4, 2), (5, 2)}
+
+
 def check_repeated_strings(docs, texts: dict[int, bytes], length: int) -> None:
     first: dict[bytes, int] = {}
     for i, data in sorted(texts.items()):
