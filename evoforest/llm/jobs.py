@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-from evoforest.llm import (decontamination, neighbours, page_text, quality, sentencepieces, simhash, substrings,
-                           suffixes, tokens)
+from evoforest.llm import (decontamination, neighbours, page_text, phrases, quality, quality_rules, sentencepieces,
+                           simhash, substrings, suffixes, tokens)
 from evoforest.session import new_output_dir, read_table
 
 
@@ -73,6 +73,17 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     return neighbours.nearest(read_table(spark, base_dir, "embeddings"), "vec_id % 100 = 0")
 
 
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, base_dir, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the quality rules count in every document, and whether they keep it."""
+    docs = read_table(spark, base_dir, "documents")
+    return quality_rules.apply_rules(docs, quality_rules.language_references(docs))
+
+
 def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document how much an earlier document has too, in strings of 50 bytes, and a digest of the rest."""
     return suffixes.remove_repeated_strings(read_table(spark, base_dir, "documents"), length=50).select(
