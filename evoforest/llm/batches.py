@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 4 << 20
+#: For encoders, which hold every word of a block as an object of its own.
+ENCODED_BYTES = 1 << 20
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",

@@ -49,7 +49,7 @@ def token_files(spark: SparkSession, base_dir: str, tokenizer_path: str | None =
     path = new_output_dir(spark, "token-files")
     tokens.write_token_files(read_table(spark, base_dir, "documents"),
                              tokens.read_tokenizer(_tokenizer_file(tokenizer_path, "byte_bpe_50k.json")), path)
-    return tokens.token_summary(tokens.read_token_files(spark, path))
+    return tokens.summarise_token_files(spark, path)
 
 
 def context_limits(spark: SparkSession, base_dir: str, tokenizer_path: str | None = None) -> DataFrame:

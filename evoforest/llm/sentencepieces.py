@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from evoforest.llm.batches import text_blocks
+from evoforest.llm.batches import ENCODED_BYTES, text_blocks
 from evoforest.llm.word_cache import WordCache
 
 SPACE = "▁"
@@ -75,10 +75,11 @@ class PieceCodec:
         apart = self.beside[left * len(self.pieces) + right] = parts == [a, b] and best == low
         return apart
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of many words, each with one space mark before it, and where each word begins."""
-        ids = np.array(self.encode_piecewise(SPACE + SPACE.join(words)))
-        return ids, np.flatnonzero(self.opens[ids])
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of many words, each with one space mark before it."""
+        ids = np.array(self.encode_piecewise(SPACE + SPACE.join(words)), "<i4")
+        data, at = ids.tobytes(), (np.append(np.flatnonzero(self.opens[ids]), len(ids)) * 4).tolist()
+        return [data[a:b] for a, b in zip(at, at[1:])]
 
     def encode_piecewise(self, text: str) -> list[int]:
         """Ids of a normalised text, in one pass over it."""
@@ -162,7 +163,7 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = shared_codec(model)
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, block_bytes=ENCODED_BYTES):
             texts = block.column("text").to_pylist()
             ids = codec.encode([t or "" for t in texts])
             ends = np.cumsum([0, *map(len, ids)]) // 4

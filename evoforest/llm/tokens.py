@@ -23,12 +23,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from evoforest.llm.batches import text_blocks
+from evoforest.llm.batches import ENCODED_BYTES, text_blocks
 from evoforest.llm.word_cache import WordCache
 from evoforest.session import checkpoint_dir
 
-#: A space before white space or the text's end: there the tokenizer's words depend on what follows.
-_LOOSE_SPACE = re.compile(r" (?!\S)")
+#: Places where the tokenizer's words depend on what stands around them: white space in a row or at the
+#: text's end, and marks after other marks.
+_JOINED = re.compile(r"\s(?!\S)|(?:[^\w\s]|_)[.,;:!?]\s|\0")
+
+
+def _split_words(text: str) -> list[str]:
+    """The words of a text, each with a space before it but for those that begin with ``\\0``.
+
+    Line ends, and marks at the end of a word, stand alone, so that fewer different words occur."""
+    text = text.replace("\n", " \0\n \0")
+    for mark in ".,;:!?":
+        text = text.replace(f"{mark} ", f" \0{mark} ")
+    return f"\0{text}".split(" ")
 
 
 class TextEncoder:
@@ -42,22 +53,23 @@ class TextEncoder:
         self.opens = np.array([(self.tokenizer.id_to_token(i) or "")[:1] == "Ġ" for i in range(size)])
         self.words = WordCache(self._encode_words)
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<i4")
+    def _encode_whole(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<i4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        parts = [self._ids(" " + " ".join(words[i:i + 1000])) for i in range(0, len(words), 1000)]
-        ids = np.concatenate(parts)
-        return ids, np.flatnonzero(self.opens[ids])
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of many words; those with a space before them are encoded together."""
+        spaced = "".join([f" {w}" for w in words if w[:1] != "\0"])
+        joined, *alone = self._encode_whole([spaced, *[w[1:] for w in words if w[:1] == "\0"]])
+        at = (np.append(np.flatnonzero(self.opens[np.frombuffer(joined, "<i4")]), len(joined) // 4) * 4).tolist()
+        parts, alone = iter([joined[a:b] for a, b in zip(at, at[1:])]), iter(alone)
+        return [next(alone if w[:1] == "\0" else parts) for w in words]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian 32-bit integers, without special tokens around it."""
-        plain = [_LOOSE_SPACE.search(t) is None and not any(a in t for a in self.added) for t in texts]
-        words = [t.split(" ") for t, p in zip(texts, plain) if p]
-        rest = iter(self.words.encode_texts([w[1:] for w in words]))
-        first = iter(words)
-        return [self._ids(next(first)[0]).tobytes() + next(rest) if p else self._ids(t).tobytes()
-                for t, p in zip(texts, plain)]
+        plain = [_JOINED.search(t) is None and not any(a in t for a in self.added) for t in texts]
+        known = iter(self.words.encode_texts([_split_words(t) for t, p in zip(texts, plain) if p]))
+        whole = iter(self._encode_whole([t for t, p in zip(texts, plain) if not p]))
+        return [next(known if p else whole) for p in plain]
 
 
 @lru_cache(maxsize=1)
@@ -113,7 +125,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, before = shared_encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<i4").tobytes()
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, block_bytes=ENCODED_BYTES):
             ids = [x + end for x in encoder.encode([t or "" for t in block.column("text").to_pylist()])]
             ends = np.cumsum([len(x) for x in ids]) // 4
             planes, plane_ends = pack(np.frombuffer(b"".join(ids), "<i4"), block_ids, bit_planes)
@@ -130,47 +142,52 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
      .mapInArrow(run, _CHUNKS).write.parquet(path))
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id``, ``start`` (ids of all documents before it) and ``ids`` (little-endian 32-bit
-    integers in a binary column) of every document that ``write_token_files`` wrote."""
+def _stored_chunks(spark: SparkSession, path: str) -> DataFrame:
+    """The written chunks, each with the number of ids in all partitions before its own."""
     chunks = spark.read.schema(_CHUNKS).parquet(path)
-    # One row per written partition: the ids in all partitions before it.
+    # One row per written partition.
     sizes = chunks.groupBy("shard").agg(F.max(F.col("before") + F.element_at("doc_ends", -1)).alias("size"))
     earlier = sizes.select("shard", (F.sum("size").over(Window.orderBy("shard")) - F.col("size")).alias("shard_start"))
+    return chunks.join(F.broadcast(earlier), "shard")
+
+
+def _stored_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array, list[bytes]]]:
+    """Ids, starts and token ids of the documents of each chunk."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1).to_pylist()[0]
+            ends = row["doc_ends"]
+            data = unpack(row["planes"], row["plane_ends"], ends[-1], row["block_ids"], row["bit_planes"]).tobytes()
+            begins, first = [0, *ends[:-1]], row["shard_start"] + row["before"]
+            yield (pa.array(row["doc_ids"], pa.int64()), pa.array([first + b for b in begins], pa.int64()),
+                   [data[a * 4:b * 4] for a, b in zip(begins, ends)])
 
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id``, ``start`` (ids of all documents before it) and ``ids`` (little-endian 32-bit
+    integers in a binary column) of every document that ``write_token_files`` wrote."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                ends = row["doc_ends"]
-                data = unpack(row["planes"], row["plane_ends"], ends[-1], row["block_ids"], row["bit_planes"]).tobytes()
-                begins = [0, *ends[:-1]]
-                first = row["shard_start"] + row["before"]
-                yield pa.record_batch({"doc_id": pa.array(row["doc_ids"], pa.int64()),
-                                       "start": pa.array([first + b for b in begins], pa.int64()),
-                                       "ids": pa.array([data[a * 4:b * 4] for a, b in zip(begins, ends)], pa.binary())})
-
-    return (chunks.join(F.broadcast(earlier), "shard")
-            .mapInArrow(run, "doc_id long, start long, ids binary"))
-
-
-def token_summary(tokens: DataFrame) -> DataFrame:
-    """Per document its ``start``, number of ids and their CRC-32, to compare stores by."""
+        for doc_ids, starts, ids in _stored_documents(batches):
+            yield pa.record_batch([doc_ids, starts, pa.array(ids, pa.binary())], ["doc_id", "start", "ids"])
+
+    return _stored_chunks(spark, path).mapInArrow(run, "doc_id long, start long, ids binary")
+
+
+def summarise_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """Per written document its ``start``, number of ids and their CRC-32, to compare stores by."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids").to_pylist()
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "start": batch.column("start"),
-                                   "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()),
-                                   "ids_crc32": pa.array([zlib.crc32(x) for x in ids], pa.int64())})
+        for doc_ids, starts, ids in _stored_documents(batches):
+            yield pa.record_batch([doc_ids, starts, pa.array([len(x) // 4 for x in ids], pa.int64()),
+                                   pa.array(map(zlib.crc32, ids), pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return tokens.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return _stored_chunks(spark, path).mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_lengths(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """``n_tokens``, the encoded length of every document, and nothing else; 0 for a null text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(tokenizer_json)
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, block_bytes=ENCODED_BYTES):
             ids = encoder.encode([t or "" for t in block.column("text").to_pylist()])
             yield pa.record_batch({"n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64())})
 

@@ -4,28 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
-
 
 class WordCache:
     """Encodes lists of words to token ids, as little-endian 32-bit integers in byte strings.
 
-    ``encode`` takes many different words and returns the ids of all, one after the other, and
-    where each word begins. About ``limit`` encoded words are kept; beyond that only those of the
-    texts at hand stay, so memory is bounded."""
+    ``encode`` takes many different words and returns the ids of each. Words are kept in two generations of about ``limit`` each: when the young
+    one is full it becomes the old one, from which words that are met again move back. So frequent words
+    stay, and memory is bounded."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 500_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 150_000):
         self.encode, self.limit = encode, limit
         self.ids: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
 
     def encode_texts(self, texts: list[list[str]]) -> list[bytes]:
         words = set().union(*texts)
-        missing = list(words.difference(self.ids))
+        missing = words.difference(self.ids)
         if len(self.ids) + len(missing) > self.limit:
-            self.ids = {w: self.ids[w] for w in words.intersection(self.ids)}
-        if missing:
-            ids, begins = self.encode(missing)
-            data, at = ids.astype("<i4").tobytes(), (np.append(begins, len(ids)) * 4).tolist()
-            self.ids.update(zip(missing, [data[a:b] for a, b in zip(at, at[1:])], strict=True))
+            self.old, self.ids, missing = self.ids, {}, words
+        again = missing.intersection(self.old)
+        self.ids.update((w, self.old[w]) for w in again)
+        new = list(missing - again)
+        for i in range(0, len(new), 1000):
+            part = new[i:i + 1000]
+            self.ids.update(zip(part, self.encode(part), strict=True))
         get = self.ids.__getitem__
         return [b"".join(map(get, text)) for text in texts]

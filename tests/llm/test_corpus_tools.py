@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -206,6 +207,26 @@ def test_token_files_give_back_every_id_in_order(docs, tmp_path, bit_planes):
         assert (row["doc_id"], row["start"]) == (doc_id, start)
         assert ids == [*library.encode(odd_texts()[doc_id] or "", add_special_tokens=False).ids, 0]
         start += len(ids)
+    summary = {r["start"]: (r["n_tokens"], r["ids_crc32"]) for r in
+               tokens.summarise_token_files(docs.sparkSession, str(tmp_path / "files")).collect()}
+    assert summary == {r["start"]: (len(r["ids"]) // 4, zlib.crc32(r["ids"])) for r in rows}
+
+
+def test_no_documents_give_no_token_files(docs, tmp_path):
+    text = tokens.read_tokenizer(tokenizer_file("byte_bpe_50k.json"))
+    tokens.write_token_files(empty(docs), text, str(tmp_path / "files"))
+    assert tokens.summarise_token_files(docs.sparkSession, str(tmp_path / "files")).count() == 0
+
+
+def test_words_are_encoded_as_in_their_text():
+    text = tokens.read_tokenizer(tokenizer_file("byte_bpe_50k.json"))
+    texts = ["a  b", "x.\n", "\nfoo", "Hi!? yes", "it's, ok", "_. a", "½. b", "é. c", "e\u0301. c", "tab\there, x", " lead", "trail ",
+             "a\n\nb", "a,b, c", "1. 2. 3", "a. b. c", "\0, x", "a.\tb", "a \n b", "中。文, x", "x…. y", ".  . .", "one. Two\nthree, four",
+             "word, " * 300_000]
+    encoder, library = tokens.TextEncoder(text), Tokenizer.from_str(text)
+    encoder.words.limit = 5  # words are forgotten and met again
+    for one in texts + texts:
+        assert np.frombuffer(encoder.encode([one])[0], "<i4").tolist() == library.encode(one, add_special_tokens=False).ids
 
 
 def test_strings_of_added_tokens_get_their_own_id():
