@@ -9,7 +9,9 @@ piece ends it, namely the one that merging leaves standing beside the piece befo
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import re
+from array import array
+from collections.abc import Iterable, Iterator, MutableSequence
 from functools import lru_cache
 
 import ahocorasick
@@ -24,9 +26,20 @@ from evoforest.llm.batches import ENCODED_BYTES, text_blocks
 from evoforest.llm.word_cache import WordCache
 
 SPACE = "▁"
+#: Longest part of a text that is encoded at once, up to the end of its last word.
+RUN_CHARS = 1 << 16
+_WORD_END = re.compile(f"[^{SPACE}](?={SPACE})")
 _UNKNOWN = -1
 
 
+def _tables(length: int) -> tuple[MutableSequence[int], MutableSequence[int]]:
+    """For each position the piece that ends there, none yet, and its start; compact for long texts."""
+    last, begin = [_UNKNOWN], range(-1, length)
+    if length > 2 * RUN_CHARS:
+        return array("i", last) * (length + 1), array("i", begin)
+    return last * (length + 1), list(begin)
+
+
 class PieceCodec:
     """Encodes and decodes texts with the vocabulary of a SentencePiece model."""
 
@@ -81,6 +94,16 @@ class PieceCodec:
         data, at = ids.tobytes(), (np.append(np.flatnonzero(self.opens[ids]), len(ids)) * 4).tolist()
         return [data[a:b] for a, b in zip(at, at[1:])]
 
+    def _encode_runs(self, text: str) -> bytes:
+        """Ids of a normalised text; no piece goes on after the end of a word, so long texts are cut there."""
+        ids, start = [], 0
+        while start < len(text):
+            cut = _WORD_END.search(text, start + RUN_CHARS)
+            end = cut.end() if cut else len(text)
+            ids.append(np.array(self.encode_piecewise(text[start:end]), "<i4").tobytes())
+            start = end
+        return b"".join(ids)
+
     def encode_piecewise(self, text: str) -> list[int]:
         """Ids of a normalised text, in one pass over it."""
         last, begin = (self._relax_merges if self.merges else self._relax_scores)(text)
@@ -97,9 +120,9 @@ class PieceCodec:
         ids.reverse()
         return ids
 
-    def _relax_merges(self, text: str) -> tuple[list[int], list[int]]:
+    def _relax_merges(self, text: str) -> tuple[MutableSequence[int], MutableSequence[int]]:
         """For each position the last piece of the encoding up to it, and where that begins."""
-        last, begin = [_UNKNOWN] * (len(text) + 1), list(range(-1, len(text)))
+        last, begin = _tables(len(text))
         beside, size = self.beside, len(self.pieces)
         for end, (piece, length, _, opens) in self.automaton.iter(text):
             end += 1
@@ -111,8 +134,8 @@ class PieceCodec:
                     last[end], begin[end] = piece, start
         return last, begin
 
-    def _relax_scores(self, text: str) -> tuple[list[int], list[int]]:
-        last, begin = [_UNKNOWN] * (len(text) + 1), list(range(-1, len(text)))
+    def _relax_scores(self, text: str) -> tuple[MutableSequence[int], MutableSequence[int]]:
+        last, begin = _tables(len(text))
         best = [0.0]
         found = self.automaton.iter(text)
         match = next(found, None)
@@ -134,8 +157,7 @@ class PieceCodec:
         texts = [self.processor.normalize(t) for t in texts]
         single = [t[:1] == SPACE and t[-1] != SPACE and SPACE * 2 not in t for t in texts]
         known = iter(self.words.encode_texts([t[1:].split(SPACE) for t, s in zip(texts, single) if s]))
-        return [next(known) if s else np.array(self.encode_piecewise(t), "<i4").tobytes()
-                for t, s in zip(texts, single)]
+        return [next(known) if s else self._encode_runs(t) for t, s in zip(texts, single)]
 
     def decode(self, ids: Iterable[int]) -> str:
         text = b"".join(map(self.plain.__getitem__, ids)).decode("utf-8", "replace")

@@ -57,6 +57,13 @@ def test_sentencepiece_ids_equal_the_library_and_decode_back(docs):
     assert sentencepieces.encode_pieces(empty(docs), model).count() == 0
 
 
+def test_long_texts_are_cut_between_words():
+    model = sentencepieces.read_model(tokenizer_file("piece_bpe_32k.model"))
+    library, codec = SentencePieceProcessor(model_proto=model), sentencepieces.PieceCodec(model)
+    text = f"{words(8, 9000)}   {words(9, 30_000)} " * 3 + "ab" * 90_000
+    assert np.frombuffer(codec.encode([text])[0], "<i4").tolist() == library.encode(text)
+
+
 def test_unigram_scores_give_the_library_ids():
     proto = ModelProto.FromString(sentencepieces.read_model(tokenizer_file("piece_bpe_32k.model")))
     proto.trainer_spec.model_type = 1
