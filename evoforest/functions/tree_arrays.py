@@ -47,7 +47,7 @@ def pack(trees: Sequence[Tree], starts: Sequence[str] | None = None) -> PackedTr
     Index 0 is a sentinel leaf standing for any missing node; it predicts ``MISSING``.
     """
     feature = [LEAF]
-    threshold = [0.0]
+    threshold = [np.nan]
     value = [MISSING]
     left = [0]
     right = [0]
@@ -60,9 +60,11 @@ def pack(trees: Sequence[Tree], starts: Sequence[str] | None = None) -> PackedTr
         for p in paths:
             index[p] = len(feature)
             node = tree.nodes[p]
-            leaf = node.feature is None or node.threshold is None
-            feature.append(LEAF if leaf else int(node.feature))
-            threshold.append(0.0 if leaf else float(node.threshold))
+            leaf = node.feature is None
+            # A test without a threshold, or of no feature, is never met: NaN sends every row right.
+            sound = not leaf and node.feature >= 0 and node.threshold is not None
+            feature.append(LEAF if leaf else max(0, int(node.feature)))
+            threshold.append(float(node.threshold) if sound else np.nan)
             value.append(MISSING if node.prediction is None else int(node.prediction))
             left.append(0)
             right.append(0)
@@ -77,6 +79,12 @@ def pack(trees: Sequence[Tree], starts: Sequence[str] | None = None) -> PackedTr
                        np.asarray(value, np.int32), np.asarray(roots, np.int32), depth)
 
 
+def _wide_enough(packed: PackedTrees, x: np.ndarray) -> np.ndarray:
+    """The rows with missing values in place of features that are tested but not there."""
+    lacking = int(packed.feature.max()) + 1 - x.shape[1]
+    return x if lacking <= 0 else np.pad(x, ((0, 0), (0, lacking)), constant_values=np.nan)
+
+
 def route(packed: PackedTrees, x: np.ndarray) -> np.ndarray:
     """Predictions ``(n, n_trees)`` of every tree for the rows of ``x``."""
     return packed.value[leaves(packed, x)]
@@ -87,6 +95,7 @@ def leaves(packed: PackedTrees, x: np.ndarray) -> np.ndarray:
     n = x.shape[0]
     if packed.n_trees == 0 or n == 0:
         return np.zeros((n, packed.n_trees), np.int32)
+    x = _wide_enough(packed, x)
     idx = np.broadcast_to(packed.roots, (n, packed.n_trees)).copy()
     rows = np.arange(n)[:, None]
     for _ in range(packed.depth):
@@ -107,7 +116,7 @@ def root_left(packed: PackedTrees, x: np.ndarray) -> np.ndarray:
     A single-leaf tree sends every row "left", to itself: with its left subtree taken to be
     the leaf, a leaf tree fits the same (root, left, right) form as any other tree.
     """
-    f = packed.feature[packed.roots]
+    f, x = packed.feature[packed.roots], _wide_enough(packed, x)
     inner = f != LEAF
     xv = x[:, np.where(inner, f, 0)]
     return (xv <= packed.threshold[packed.roots][None, :]) | ~inner[None, :]

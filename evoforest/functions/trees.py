@@ -59,16 +59,16 @@ class Tree:
                 return None
             if node.feature is None:
                 return node.prediction
-            path += "L" if values[node.feature] <= node.threshold else "R"
+            path += "L" if node.threshold is not None and values[node.feature] <= node.threshold else "R"
 
 
 def _route(nodes: dict[str, Node], path: str, features: Column) -> Column:
     node = nodes.get(path)
     if node is None:
         return F.lit(None).cast("int")
-    if node.feature is None or node.threshold is None:
+    if node.feature is None:
         return F.lit(node.prediction).cast("int")
-    test = features.getItem(int(node.feature)) <= F.lit(float(node.threshold))
+    test = F.get(features, F.lit(int(node.feature))) <= F.lit(node.threshold).cast("double")
     return F.when(test, _route(nodes, path + "L", features)).otherwise(
         _route(nodes, path + "R", features))
 

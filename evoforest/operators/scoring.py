@@ -298,7 +298,7 @@ def ensemble_votes(examples: DataFrame, catalog: ModelCatalog, ensembles: list[E
     groups = [[pos[t] for t in e.tree_ids] for e in ensembles]
     w = None if weights is None else [[weights.get(t, 0) for t in e.tree_ids] for e in ensembles]
     scored = scorer(catalog, order).votes(examples, list(keep), keep_schema, groups, w,
-                                          max_class + 1 if weights is None else num_classes)
+                                          max_class + 1)
     key_arrays = [F.array(*[F.lit(e.key[i]).cast(key_types[i]) for e in ensembles]).alias(k)
                   for i, k in enumerate(key_names)]
     zipped = F.arrays_zip(*key_arrays, F.col("votes").alias("prediction"),

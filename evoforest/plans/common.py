@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from evoforest.operators.scoring import ModelCatalog
-from evoforest.operators.structure import sound_trees, validate_trees
+from evoforest.operators.structure import sound_trees
 from evoforest.session import read_table
 from evoforest.sources.flows import valid_flows
 
 
 def load_catalog(spark: SparkSession, base_dir: str) -> ModelCatalog:
-    """The saved trees, without those that are structurally damaged."""
-    tables = [read_table(spark, base_dir, name) for name in ("trees", "tree_nodes", "models")]
-    damaged = not validate_trees(*tables).where("NOT ok").isEmpty()
-    return ModelCatalog(*(sound_trees(*tables) if damaged else tables[:2]))
+    """All saved trees, damaged ones included: these route flows as their nodes say."""
+    return ModelCatalog(read_table(spark, base_dir, "trees"), read_table(spark, base_dir, "tree_nodes"))
+
+
+def load_sound_catalog(spark: SparkSession, base_dir: str) -> ModelCatalog:
+    """The saved trees without structural problems."""
+    return ModelCatalog(*sound_trees(*[read_table(spark, base_dir, name) for name in ("trees", "tree_nodes", "models")]))
 
 
 def load_examples(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:

@@ -152,7 +152,7 @@ mem AS (SELECT t.tree_id, t.model_id FROM trees t JOIN tree_nodes n
         ON n.tree_id = t.tree_id AND n.path = '' AND n.feature IS NOT NULL WHERE t.member),
 """ + _routed("SELECT tree_id FROM mem", start="'L'", prefix="l") + ",\n" + \
     _routed("SELECT tree_id FROM mem", start="'R'", prefix="r") + """,
-dir AS (SELECT v.flow_id, n.tree_id, v.features[n.feature + 1] <= n.threshold AS goes_left
+dir AS (SELECT v.flow_id, n.tree_id, coalesce(v.features[n.feature + 1] <= n.threshold, false) AS goes_left
         FROM v CROSS JOIN mem JOIN tree_nodes n ON n.tree_id = mem.tree_id AND n.path = ''),
 ctr AS (
     SELECT a.model_id, a.tree_id AS root_id, b.tree_id AS sub_id,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from evoforest.plans import model_jobs as mj
 from evoforest.plans import structure_jobs as sj
-from evoforest.plans.common import load_catalog
+from evoforest.plans.common import load_catalog, load_sound_catalog
 from tests.oracle import assert_same, duck_rows
 
 CASES = [
@@ -61,7 +61,7 @@ def test_report_matches_metrics(spark, small_dir, tmp_path):
     assert (tmp_path / "rep").exists()
 
 
-def test_damaged_trees_are_not_loaded(spark, small_dir, tmp_path):
+def test_damaged_trees_are_left_out_on_request(spark, small_dir, tmp_path):
     for name in ("trees", "models", "tree_nodes"):
         table = spark.read.parquet(f"{small_dir}/{name}.parquet")
         if name == "tree_nodes":
@@ -69,4 +69,4 @@ def test_damaged_trees_are_not_loaded(spark, small_dir, tmp_path):
             table = table.where((F.col("tree_id") != damaged) | (F.col("path") != "L"))
         table.write.parquet(f"{tmp_path}/{name}.parquet")
     everything = set(load_catalog(spark, small_dir).all_tree_ids())
-    assert everything - set(load_catalog(spark, str(tmp_path)).all_tree_ids()) == {damaged}
+    assert everything - set(load_sound_catalog(spark, str(tmp_path)).all_tree_ids()) == {damaged}
