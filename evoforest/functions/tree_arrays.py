@@ -127,14 +127,18 @@ def side_starts(trees: Sequence[Tree], side: str) -> list[str]:
     return ["" if (t.root_is_leaf and side == "L") else side for t in trees]
 
 
-def vote(preds: np.ndarray, weights: np.ndarray, num_classes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Winning class and its score per row; ties go to the lowest class id."""
-    n = preds.shape[0]
-    scores = np.zeros((n, num_classes), np.int64)
-    rows = np.arange(n)
+def add_votes(scores: np.ndarray, preds: np.ndarray, weights: np.ndarray) -> None:
+    """Add each tree's weight to the score of the class it predicts, per row."""
+    rows = np.arange(len(preds))
     for t in range(preds.shape[1]):
         p = preds[:, t]
-        ok = (p >= 0) & (p < num_classes)
+        ok = (p >= 0) & (p < scores.shape[1])
         scores[rows[ok], p[ok]] += weights[t]
+
+
+def vote(preds: np.ndarray, weights: np.ndarray, num_classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Winning class and its score per row; ties go to the lowest class id."""
+    scores = np.zeros((len(preds), num_classes), np.int64)
+    add_votes(scores, preds, weights)
     win = scores.argmax(axis=1)
-    return win.astype(np.int32), scores[rows, win]
+    return win.astype(np.int32), scores[np.arange(len(preds)), win]

@@ -25,11 +25,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evoforest.functions.tree_arrays import (PackedTrees, leaves, pack, packed_paths, root_left, route,
+from evoforest.functions.tree_arrays import (PackedTrees, add_votes, leaves, pack, packed_paths, root_left, route,
                                              side_starts, vote)
 from evoforest.functions.trees import DEFAULT_MAX_NODES, Tree, collect_trees, tree_chunks
 from evoforest.functions.votes import hard_vote
-from evoforest.sources.flows import NUM_CLASSES, NUM_FEATURES
+from evoforest.session import checkpoint_dir
+from evoforest.sources.flows import NUM_CLASSES
+
+
+#: Chunks of trees that score a row one after the other in one task, each in a Python process of its own.
+MAX_PIPED_CHUNKS = 4
 
 
 @dataclass
@@ -94,12 +99,11 @@ class ModelCatalog:
 # Arrow engine
 
 
-def features_matrix(batch: pa.RecordBatch, column: str = "features",
-                    width: int = NUM_FEATURES) -> np.ndarray:
-    """The fixed-width feature arrays of a batch as an ``(n, width)`` float matrix."""
+def features_matrix(batch: pa.RecordBatch, column: str = "features") -> np.ndarray:
+    """The feature arrays of a batch, all of one length, as an ``(n, width)`` float matrix."""
     arr = batch.column(column)
     values = arr.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
-    return values.reshape(len(arr), width)
+    return values.reshape(len(arr), -1)
 
 
 def _int_list(matrix: np.ndarray, value_type=pa.int32(), null_below: int | None = 0) -> pa.Array:
@@ -286,6 +290,12 @@ def ensemble_votes(examples: DataFrame, catalog: ModelCatalog, ensembles: list[E
     compiled = catalog.compiled()
     # Ensembles vote apart from each other, so they can be scored in groups of bounded size.
     sizes = [sum(len(compiled[t].nodes) for t in e.tree_ids if t in compiled) for e in ensembles]
+    if len(ensembles) == 1 and sizes[0] > catalog.max_nodes:
+        trees = catalog.compiled(ensembles[0].tree_ids)
+        voted = vote_in_chunks(examples.select(*keep, "features"), [trees[t] for t in ensembles[0].tree_ids],
+                               None if weights is None else [weights.get(t, 0) for t in ensembles[0].tree_ids], catalog.max_nodes)
+        names = [F.lit(v).cast(kind).alias(k) for v, k, kind in zip(ensembles[0].key, key_names, key_types)]
+        return voted.select(*names, *keep, *tail)
     if len(ensembles) > 1 and sum(sizes) > catalog.max_nodes:
         half = len(ensembles) // 2
         first, second = [ensemble_votes(examples, catalog, part, key_names, keep, keep_schema, weights, num_classes)
@@ -306,6 +316,50 @@ def ensemble_votes(examples: DataFrame, catalog: ModelCatalog, ensembles: list[E
     return scored.select(*keep, F.inline(zipped)).select(*key_names, *keep, *tail)
 
 
+def vote_in_chunks(rows: DataFrame, trees: Sequence[Tree], weights: Sequence[int] | None = None,
+                   max_nodes: int = DEFAULT_MAX_NODES, features: str = "features") -> DataFrame:
+    """``rows`` without ``features``, with the ``prediction int`` of one ensemble and its ``score bigint``.
+
+    The trees are sent out in chunks of at most ``max_nodes`` nodes. Each chunk adds its votes to the
+    classes' scores, which travel with their row, so nothing is shuffled and no chunk depends on the
+    ensemble's size. Rows without features have no prediction."""
+    spark, chunks = rows.sparkSession, tree_chunks(trees, max_nodes)
+    classes = max((c for t in trees for c in t.leaf_predictions()), default=0) + 1
+    weights = np.ones(len(trees), np.int64) if weights is None else np.asarray(weights, np.int64)
+    keep = [f for f in rows.schema if f.name != features]
+    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in keep)
+    done = 0
+    if len(chunks) > MAX_PIPED_CHUNKS:
+        checkpoint_dir(spark)
+    out = rows.select(*[F.col(f"`{f.name}`") for f in keep], features)
+    for no, chunk in enumerate(chunks, 1):
+        bc, own, last = spark.sparkContext.broadcast(pack(chunk)), weights[done:done + len(chunk)], no == len(chunks)
+        done += len(chunk)
+
+        def run(batches: Iterator[pa.RecordBatch], bc=bc, own=own, first=no == 1, last=last) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                known = batch.column(features).is_valid().to_numpy(zero_copy_only=False)
+                x = features_matrix(batch.filter(pa.array(known)), features) if known.any() else np.empty((0, 1))
+                scores = (np.zeros((len(x), classes), np.int64) if first else
+                          batch.column("_scores").flatten().to_numpy().reshape(-1, classes)[known].copy())
+                add_votes(scores, route(bc.value, x), own)
+                columns = [batch.column(f.name) for f in keep]
+                if last:
+                    win = np.zeros((2, len(known)), np.int64)
+                    win[0, known], win[1, known] = scores.argmax(axis=1), scores.max(axis=1)
+                    columns += [pa.array(win[0], pa.int32(), mask=~known), pa.array(win[1], pa.int64(), mask=~known)]
+                else:
+                    every = np.zeros((len(known), classes), np.int64)
+                    every[known] = scores
+                    columns += [batch.column(features), _int_list(every, pa.int64(), None)]
+                yield pa.RecordBatch.from_arrays(columns, [f.name for f in keep] + (["prediction", "score"] if last else [features, "_scores"]))
+
+        out = out.mapInArrow(run, kept + ("prediction int, score bigint" if last else f"`{features}` array<double>, _scores array<bigint>"))
+        if no % MAX_PIPED_CHUNKS == 0 and not last:
+            out = out.checkpoint()
+    return out
+
+
 def population_vote(examples: DataFrame, catalog: ModelCatalog, **kw) -> DataFrame:
     """Hard majority vote of every model's current population, per valid flow."""
     return ensemble_votes(examples, catalog, catalog.populations(), ["model_id"], **kw)

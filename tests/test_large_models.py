@@ -21,6 +21,16 @@ def test_chunks_of_trees_give_the_same_counts_and_votes(spark, small_dir):
     assert rows(scoring.population_vote(examples, parts)) == rows(scoring.population_vote(examples, whole))
 
 
+def test_one_large_ensemble_votes_as_in_one_piece(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(scoring, "MAX_PIPED_CHUNKS", 2)
+    examples, whole = load_examples(spark, small_dir), load_catalog(spark, small_dir)
+    parts = ModelCatalog(whole.trees_df, whole.nodes_df, max_nodes=150)
+    largest = max(whole.populations(), key=lambda e: sum(len(t.nodes) for t in whole.compiled(e.tree_ids).values()))
+    for weights in (None, {t: t % 7 for t in largest.tree_ids}):
+        votes = [scoring.ensemble_votes(examples, c, [largest], ["model_id"], weights=weights) for c in (whole, parts)]
+        assert votes[0].dtypes == votes[1].dtypes and rows(votes[0]) == rows(votes[1])
+
+
 def test_the_seed_gives_the_same_trees_for_any_partitioning(spark, small_dir):
     examples = load_examples(spark, small_dir)
     forests = [rows(export_nodes(spark, fit_forest(examples.repartition(n), ForestParams(num_trees=3, max_depth=3))))
