@@ -317,8 +317,9 @@ def ensemble_votes(examples: DataFrame, catalog: ModelCatalog, ensembles: list[E
 
 
 def vote_in_chunks(rows: DataFrame, trees: Sequence[Tree], weights: Sequence[int] | None = None,
-                   max_nodes: int = DEFAULT_MAX_NODES, features: str = "features") -> DataFrame:
-    """``rows`` without ``features``, with the ``prediction int`` of one ensemble and its ``score bigint``.
+                   max_nodes: int = DEFAULT_MAX_NODES, features: str = "features",
+                   names: tuple[str, str] = ("prediction", "score")) -> DataFrame:
+    """``rows`` without ``features``, with the prediction (int) of one ensemble and its score (bigint).
 
     The trees are sent out in chunks of at most ``max_nodes`` nodes. Each chunk adds its votes to the
     classes' scores, which travel with their row, so nothing is shuffled and no chunk depends on the
@@ -352,9 +353,9 @@ def vote_in_chunks(rows: DataFrame, trees: Sequence[Tree], weights: Sequence[int
                     every = np.zeros((len(known), classes), np.int64)
                     every[known] = scores
                     columns += [batch.column(features), _int_list(every, pa.int64(), None)]
-                yield pa.RecordBatch.from_arrays(columns, [f.name for f in keep] + (["prediction", "score"] if last else [features, "_scores"]))
+                yield pa.RecordBatch.from_arrays(columns, [f.name for f in keep] + ([*names] if last else [features, "_scores"]))
 
-        out = out.mapInArrow(run, kept + ("prediction int, score bigint" if last else f"`{features}` array<double>, _scores array<bigint>"))
+        out = out.mapInArrow(run, kept + (f"`{names[0]}` int, `{names[1]}` bigint" if last else f"`{features}` array<double>, _scores array<bigint>"))
         if no % MAX_PIPED_CHUNKS == 0 and not last:
             out = out.checkpoint()
     return out

@@ -1,51 +1,26 @@
-"""Jobs that train forests and run whole experiments on labeled examples.
+"""Jobs that train forests on labeled flows and measure them on flows they have not seen.
 
-``forest_experiment`` is the core: split the examples, train several Spark ML forests with
-their own seeds, report each forest's hard vote as a stage, pool the trees, keep the best by
-individual fitness, report that population, evolve it for some generations on crossover
-counters and report every generation. Stages are scored with the Arrow tree scorer, so a
-forest's stage is its trees' hard majority vote (not Spark ML's probability average).
-
-Fitness is measured on the held-out side (``fitness_on='test'``) unless ``validation_pct``
-carves a validation share out of the training side, which keeps the reported test scores
-unbiased by selection.
+Several forests on the same flows get seeds of their own. Predictions are the trees' hard majority vote,
+made by the Arrow tree scorer, not Spark ML's probability average.
 """
 
 from __future__ import annotations
 
 import itertools
 import time
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evoforest.operators import evolution as ev
 from evoforest.operators import metrics, scoring, splits
 from evoforest.operators.scoring import Ensemble, ModelCatalog
 from evoforest.operators.training import (ForestParams, export_nodes, fit_forest, fit_laid_out,
                                           forest_seed, training_layout)
 from evoforest.session import checkpoint_dir, new_output_dir, read_table, write_mode
-from evoforest.sources import csv_lines, runs as rn
 from evoforest.sources.flows import NUM_CLASSES, valid_flows
 
-STAGE_SCHEMA = ("stage_seq int, name string, training_time double, testing_time double, "
-                "n bigint, accuracy double, weighted_precision double, weighted_recall double, "
-                "weighted_f1 double, weighted_fpr double")
-
-
-@dataclass(frozen=True)
-class ExperimentParams:
-    forest: ForestParams = ForestParams()
-    num_forests: int = 3
-    population_size: int | None = None
-    generations: int = 3
-    train_pct: float = 70.0
-    validation_pct: float = 0.0
-    seed: int = 42
-
-
 def _train_side(examples: DataFrame, pct: float, seed: int, key: str):
     s = splits.train_test_split(examples, pct, seed, key)
     return s.where(F.col("split") == "train").drop("split"), \
@@ -85,69 +60,6 @@ def _catalog(spark, pooled: DataFrame, model_id: int) -> ModelCatalog:
     return ModelCatalog(trees, nodes)
 
 
-def _stage_row(seq, name, train_s, test_s, m) -> tuple:
-    return (seq, name, float(train_s), float(test_s), int(m["n"]), m["accuracy"],
-            m["weighted_precision"], m["weighted_recall"], m["weighted_f1"], m["weighted_fpr"])
-
-
-def forest_experiment(spark: SparkSession, examples: DataFrame, p: ExperimentParams,
-                      key: str = "flow_id", model_id: int = 0) -> DataFrame:
-    """Stage metrics of a whole experiment: forests, selection, then each generation."""
-    checkpoint_dir(spark)
-    ex = examples.select(key, "features", "label").checkpoint()
-    train, test = _train_side(ex, p.train_pct, p.seed, key)
-    fit_side = test
-    if p.validation_pct > 0:
-        train, fit_side = _train_side(train, 100.0 - p.validation_pct, p.seed + 1, key)
-    pooled, fit_times = train_forests(spark, train, p.forest, p.num_forests, p.seed)
-    catalog = _catalog(spark, pooled, model_id)
-    stages = []
-    keep, kschema = ["label"], "label int"
-    started = time.perf_counter()
-    fv = scoring.ensemble_votes(test, catalog, catalog.forests(), ["model_id", "forest_no"],
-                                keep=keep, keep_schema=kschema)
-    fm = {int(r["forest_no"]): r.asDict()
-          for r in metrics.weighted_metrics(fv, ["model_id", "forest_no"]).collect()}
-    test_s = time.perf_counter() - started
-    for f in range(1, p.num_forests + 1):
-        stages.append(_stage_row(f, f"RANDOM FOREST {f}", fit_times[f - 1], test_s, fm[f]))
-    # Selection: every trained tree scored on its own, best population_size kept.
-    size = p.population_size or p.forest.num_trees
-    order = catalog.all_tree_ids()
-    fit = scoring.correct_table(fit_side, catalog, order)
-    w = Window.orderBy(F.desc("correct"), F.desc("tree_id"))
-    # The pool has num_forests * num_trees rows: a model-sized table ranked in one window.
-    best = [int(r["tree_id"]) for r in fit.withColumn("r", F.row_number().over(w))
-            .where(F.col("r") <= size).collect()]
-    started = time.perf_counter()
-    pv = scoring.ensemble_votes(test, catalog, [Ensemble((model_id,), sorted(best))],
-                                ["model_id"], keep=keep, keep_schema=kschema)
-    bm = metrics.weighted_metrics(pv, ["model_id"]).first().asDict()
-    stages.append(_stage_row(p.num_forests + 1, "BEST TREES SELECTION MODEL", 0.0,
-                             time.perf_counter() - started, bm))
-    if p.generations > 0:
-        compiled = catalog.compiled(best)
-        leaf_rows = [(model_id, t, compiled[t].root_is_leaf) for t in sorted(best)]
-        counters = ev.crossover_counters(fit_side, catalog, [(model_id, sorted(best))]).checkpoint()
-        start = spark.createDataFrame(leaf_rows, "model_id bigint, tree_id bigint, leaf boolean")
-        models = spark.createDataFrame([(model_id, size, p.generations)],
-                                       "model_id bigint, num_trees int, generations int")
-        started = time.perf_counter()
-        history = ev.evolve(counters, start, models, p.generations, p.seed).checkpoint()
-        evolve_s = (time.perf_counter() - started) / p.generations
-        started = time.perf_counter()
-        cells = ev.generation_confusion(test, catalog, history.where("generation > 0"),
-                                        max(NUM_CLASSES, p.forest.num_classes))
-        gm = {int(r["generation"]): r.asDict() for r in metrics.weighted_from_class_metrics(
-            metrics.class_metrics_from_confusion(cells, ["model_id", "generation"]),
-            ["model_id", "generation"]).collect()}
-        test_s = (time.perf_counter() - started) / p.generations
-        for g in range(1, p.generations + 1):
-            stages.append(_stage_row(p.num_forests + 1 + g, f"GENERATION-{g}", evolve_s, test_s,
-                                     gm[g]))
-    return spark.createDataFrame(stages, STAGE_SCHEMA)
-
-
 # ---------------------------------------------------------------------------------------
 # Registered jobs
 
@@ -320,39 +232,3 @@ def grid_search_forest(spark: SparkSession, base_dir: str, grid: dict | None = N
     target = out_dir or new_output_dir(spark, "grid_results")
     out.write.mode(write_mode(spark, target, False)).parquet(target)
     return spark.read.parquet(target)
-
-
-def run_settings(runs: DataFrame, run_id: int | None = None):
-    """The validated settings of one run: the given one, else the latest finished run with valid ones."""
-    v = rn.validate_run_args(runs).where("valid")
-    finished = runs.where("status = 'finished'").select("run_id", "submitted_at")
-    row = (v.where(F.col("run_id") == run_id).first() if run_id is not None
-           else v.join(finished, "run_id").orderBy(F.desc("submitted_at"), F.desc("run_id")).first())
-    if row is None:
-        raise ValueError("no valid run to take settings from")
-    return row
-
-
-def run_experiment(spark: SparkSession, base_dir: str, run_id: int | None = None,
-                   validation_pct: float = 0.0) -> DataFrame:
-    """Whole experiment from raw labeled CSV lines with one run's validated settings.
-
-    Ingests ``flow_lines``, takes the settings of ``run_id`` (default: the latest finished run), and
-    reports every stage: each forest, the selection and every generation. ``fitness_on`` tells
-    which flows the trees were selected on: the test side, or a validation share of the training side.
-    """
-    s = run_settings(read_table(spark, base_dir, "runs"), run_id)
-    parsed = csv_lines.parse_lines(read_table(spark, base_dir, "flow_lines"),
-                                   num_classes=int(s["num_classes"]))
-    ex = csv_lines.valid_examples(parsed).withColumn(
-        "example_id", F.xxhash64("file_path", "line_no"))
-    p = ExperimentParams(
-        forest=ForestParams(num_trees=int(s["num_trees"]), max_depth=int(s["max_depth"]),
-                            max_bins=int(s["max_bins"]), impurity=s["impurity"],
-                            subset_strategy=s["subset_strategy"],
-                            num_classes=int(s["num_classes"])),
-        num_forests=int(s["num_forests"]), generations=int(s["generations"]),
-        train_pct=float(s["training_split"]), validation_pct=validation_pct)
-    stages = forest_experiment(spark, ex, p, key="example_id", model_id=int(s["run_id"]))
-    return stages.select(F.lit(int(s["run_id"])).cast("bigint").alias("run_id"), "*",
-                         F.lit("validation" if validation_pct > 0 else "test").alias("fitness_on"))

@@ -77,28 +77,6 @@ def test_population_forests_differ(spark, small_dir):
     assert sorted(by) == [1, 2] and by[1] != by[2]
 
 
-def test_run_experiment_stages(spark, small_dir):
-    st = tj.forest_experiment(
-        spark, valid_flows(spark.read.parquet(small_dir + "/flows.parquet")),
-        tj.ExperimentParams(forest=ForestParams(num_trees=4, max_depth=3), num_forests=2,
-                            generations=3)).orderBy("stage_seq").collect()
-    assert [r.name for r in st] == ["RANDOM FOREST 1", "RANDOM FOREST 2",
-                                    "BEST TREES SELECTION MODEL", "GENERATION-1",
-                                    "GENERATION-2", "GENERATION-3"]
-    for r in st:
-        assert 0 <= r.accuracy <= 1 and r.n > 0
-        assert r.weighted_recall == pytest.approx(r.accuracy)
-
-
-def test_registered_experiment_selects_on_a_validation_share(spark, small_dir):
-    runs = spark.read.parquet(small_dir + "/runs.parquet")
-    smallest = min((r for r in tj.rn.validate_run_args(runs).where("valid").collect()),
-                   key=lambda r: (r.num_trees * r.num_forests, r.generations, r.run_id))
-    st = tj.run_experiment(spark, small_dir, smallest.run_id, validation_pct=20).collect()
-    assert len(st) == smallest.num_forests + 1 + smallest.generations
-    assert {(r.run_id, r.fitness_on) for r in st} == {(smallest.run_id, "validation")}
-
-
 def test_cross_validation_predicts_every_flow_once(spark, small_dir):
     folds = tj.cross_validate_forest(spark, small_dir, 2, ForestParams(num_trees=2, max_depth=3)).collect()
     assert [r.fold for r in folds] == [0, 1]
