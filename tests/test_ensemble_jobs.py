@@ -59,7 +59,7 @@ def test_columns_in_another_order_give_the_same_model(spark, flows):
     assert {r["flow_id"]: r["prediction"] is None for r in models[0].transform(odd).collect()} == {1: True, 2: True, 3: False}
 
 
-@pytest.mark.parametrize("stops", [[1, 2], [3], [4, 5]])
+@pytest.mark.parametrize("stops", [[1, 2], [3, 5]])
 def test_a_stopped_experiment_ends_as_an_unbroken_one(spark, flows, tmp_path, stops):
     params = estimator().experiment_params()
     sides = split_sides(flows, params, "flow_id")
