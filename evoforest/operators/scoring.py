@@ -115,6 +115,20 @@ def _int_list(matrix: np.ndarray, value_type=pa.int32(), null_below: int | None
     return pa.ListArray.from_arrays(offsets, values)
 
 
+def summed_in_tasks(df: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray],
+                    emit: Callable[[np.ndarray], dict[str, np.ndarray]], schema: str) -> DataFrame:
+    """Counters that every task adds up over its batches and hands on once."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                total = count(batch) if total is None else total + count(batch)
+        if total is not None:
+            yield pa.record_batch({name: pa.array(values) for name, values in emit(total).items()})
+
+    return df.mapInArrow(run, schema)
+
+
 class ArrowScorer:
     """Trees packed once and broadcast, with mapInArrow jobs over them."""
 
@@ -180,63 +194,75 @@ class ArrowScorer:
 
     def correct_counts(self, df: DataFrame, label: str = "label",
                        features: str = "features") -> DataFrame:
-        """Per tree index ``t``: correct predictions and rows, summed over all batches."""
-        def fn(batch, packed):
-            preds = route(packed, features_matrix(batch, features))
-            y = batch.column(label).to_numpy(zero_copy_only=False)
-            correct = (preds == y[:, None]).sum(axis=0).astype(np.int64)
-            t = np.arange(preds.shape[1], dtype=np.int32)
-            return {"t": pa.array(t), "correct": pa.array(correct),
-                    "n": pa.array(np.full(len(t), len(y), np.int64))}
+        """Per tree index ``t``: correct predictions and rows."""
+        bc = self.bc
 
-        partial = self._map(df.select(label, features), fn, "t int, correct bigint, n bigint")
+        def count(batch: pa.RecordBatch) -> np.ndarray:
+            right = route(bc.value, features_matrix(batch, features)) == batch.column(label).to_numpy(zero_copy_only=False)[:, None]
+            return np.stack([right.sum(axis=0), np.full(right.shape[1], len(right))]).astype(np.int64)
+
+        def emit(total: np.ndarray) -> dict:
+            return {"t": np.arange(total.shape[1], dtype=np.int32), "correct": total[0], "n": total[1]}
+
+        partial = summed_in_tasks(df.select(label, features), count, emit, "t int, correct bigint, n bigint")
         return partial.groupBy("t").agg(F.sum("correct").alias("correct"),
                                         F.sum("n").alias("total"))
 
     def confusion_counts(self, df: DataFrame, num_classes: int, label: str = "label",
                          features: str = "features") -> DataFrame:
         """Per tree index, label and prediction: number of rows (non-empty cells)."""
-        k = int(num_classes)
+        k, bc = int(num_classes), self.bc
 
-        def fn(batch, packed):
-            preds = route(packed, features_matrix(batch, features))
-            y = batch.column(label).to_numpy(zero_copy_only=False).astype(np.int64)
-            n, t = preds.shape
-            p = preds.astype(np.int64)
-            ok = (p >= 0) & (p < k) & (y[:, None] >= 0) & (y[:, None] < k)
-            code = (np.arange(t)[None, :] * k + y[:, None]) * k + p
-            counts = np.bincount(code[ok], minlength=t * k * k)
-            nz = np.nonzero(counts)[0]
-            return {"t": pa.array((nz // (k * k)).astype(np.int32)),
-                    "label": pa.array(((nz // k) % k).astype(np.int32)),
-                    "prediction": pa.array((nz % k).astype(np.int32)),
-                    "n": pa.array(counts[nz].astype(np.int64))}
-
-        partial = self._map(df.select(label, features), fn,
-                            "t int, label int, prediction int, n bigint")
+        def count(batch: pa.RecordBatch) -> np.ndarray:
+            preds = route(bc.value, features_matrix(batch, features)).astype(np.int64)
+            y = batch.column(label).to_numpy(zero_copy_only=False).astype(np.int64)[:, None]
+            ok = (preds >= 0) & (preds < k) & (y >= 0) & (y < k)
+            code = (np.arange(preds.shape[1]) * k + y) * k + preds
+            return np.bincount(code[ok], minlength=preds.shape[1] * k * k)
+
+        partial = summed_in_tasks(df.select(label, features), count, lambda total: confusion_cells(total, k, "t"),
+                                  "t int, label int, prediction int, n bigint")
         return partial.groupBy("t", "label", "prediction").agg(F.sum("n").alias("n"))
 
-    def pair_counts(self, df: DataFrame, pairs: Sequence[tuple[int, int]], label: str = "label",
+    def pair_counts(self, df: DataFrame, groups: Sequence[Sequence[int]], label: str = "label",
                     features: str = "features") -> DataFrame:
-        """Per pair index ``k`` of tree indexes (a, b): agreements and joint correct counts."""
-        a_idx = np.asarray([p[0] for p in pairs], np.int64)
-        b_idx = np.asarray([p[1] for p in pairs], np.int64)
+        """Per group ``g`` and places ``a, b`` in it: rows on which both trees agree, and on which both are right.
+
+        Each class is one matrix product, so memory does not grow with rows times pairs."""
+        bc, groups = self.bc, [np.asarray(g, np.int64) for g in groups]
+
+        def count(batch: pa.RecordBatch) -> np.ndarray:
+            preds = route(bc.value, features_matrix(batch, features))
+            right = (preds == batch.column(label).to_numpy(zero_copy_only=False)[:, None]).astype(np.float32)
+            out = []
+            for g in groups:
+                own = preds[:, g]
+                chosen = ((own == c).astype(np.float32) for c in np.unique(own) if c >= 0)
+                agree = sum((m.T @ m for m in chosen), np.zeros((len(g), len(g)), np.float32))
+                out.append(np.stack([agree, right[:, g].T @ right[:, g], np.full_like(agree, len(own))]).reshape(3, -1))
+            return np.rint(np.concatenate(out, axis=1)).astype(np.int64)
+
+        def emit(total: np.ndarray) -> dict:
+            return {**_group_places(groups), "agree": total[0], "both_correct": total[1], "n": total[2]}
+
+        partial = summed_in_tasks(df.select(label, features), count, emit, "g int, a int, b int, agree bigint, both_correct bigint, n bigint")
+        return partial.where("a < b").groupBy("g", "a", "b").agg(
+            F.sum("agree").alias("agree"), F.sum("both_correct").alias("both_correct"), F.sum("n").alias("total"))
 
-        def fn(batch, packed):
-            preds = route(packed, features_matrix(batch, features))
-            y = batch.column(label).to_numpy(zero_copy_only=False)
-            pa_, pb_ = preds[:, a_idx], preds[:, b_idx]
-            agree = (pa_ == pb_).sum(axis=0).astype(np.int64)
-            both = ((pa_ == y[:, None]) & (pb_ == y[:, None])).sum(axis=0).astype(np.int64)
-            return {"k": pa.array(np.arange(len(pairs), dtype=np.int32)),
-                    "agree": pa.array(agree), "both_correct": pa.array(both),
-                    "n": pa.array(np.full(len(pairs), len(y), np.int64))}
-
-        partial = self._map(df.select(label, features), fn,
-                            "k int, agree bigint, both_correct bigint, n bigint")
-        return partial.groupBy("k").agg(F.sum("agree").alias("agree"),
-                                        F.sum("both_correct").alias("both_correct"),
-                                        F.sum("n").alias("total"))
+
+def confusion_cells(total: np.ndarray, num_classes: int, key: str) -> dict[str, np.ndarray]:
+    """The cells above zero of flat counters ``(key, label, prediction)``."""
+    cells, k = np.flatnonzero(total), num_classes
+    return {key: (cells // (k * k)).astype(np.int32), "label": (cells // k % k).astype(np.int32),
+            "prediction": (cells % k).astype(np.int32), "n": total[cells]}
+
+
+def _group_places(groups: Sequence[np.ndarray]) -> dict[str, np.ndarray]:
+    """Group and both places of every ordered pair within a group."""
+    sizes = [len(g) for g in groups]
+    return {name: np.concatenate(parts).astype(np.int32) for name, parts in (
+        ("g", [np.full(m * m, g) for g, m in enumerate(sizes)]), ("a", [np.repeat(np.arange(m), m) for m in sizes]),
+        ("b", [np.tile(np.arange(m), m) for m in sizes]))}
 
 
 def scorer(catalog: ModelCatalog, order: Sequence[int],
@@ -426,21 +452,17 @@ def pairwise_tree_agreement(examples: DataFrame, catalog: ModelCatalog) -> DataF
     pops = catalog.populations()
     order = sorted({t for e in pops for t in e.tree_ids})
     pos = {t: i for i, t in enumerate(order)}
-    pairs, meta = [], []
-    for e in pops:
-        ids = sorted(set(e.tree_ids))
-        for i, a in enumerate(ids):
-            for b in ids[i + 1:]:
-                pairs.append((pos[a], pos[b]))
-                meta.append((len(meta), e.key[0], a, b))
+    members = [sorted(set(e.tree_ids)) for e in pops]
+    meta = [(g, i, j, e.key[0], a, b) for g, (e, ids) in enumerate(zip(pops, members))
+            for i, a in enumerate(ids) for j, b in enumerate(ids) if i < j]
     schema = ("model_id bigint, tree_a bigint, tree_b bigint, agree bigint, "
               "both_correct bigint, agreement double")
-    if not pairs:
+    if not meta:
         return catalog.spark.createDataFrame([], schema)
-    counts = scorer(catalog, order).pair_counts(examples, pairs)
-    names = catalog.spark.createDataFrame(meta, "k int, model_id bigint, tree_a bigint, "
+    counts = scorer(catalog, order).pair_counts(examples, [[pos[t] for t in ids] for ids in members])
+    names = catalog.spark.createDataFrame(meta, "g int, a int, b int, model_id bigint, tree_a bigint, "
                                                 "tree_b bigint")
-    return (names.join(counts, "k", "left")
+    return (names.join(counts, ["g", "a", "b"], "left")
             .select("model_id", "tree_a", "tree_b",
                     F.coalesce("agree", F.lit(0)).cast("bigint").alias("agree"),
                     F.coalesce("both_correct", F.lit(0)).cast("bigint").alias("both_correct"),
@@ -496,43 +518,20 @@ def root_side_counts(examples: DataFrame, roots: list[Tree], subs: list[Tree],
     For each group (a model's eligible members) and ordered pair (a, b) of its trees:
     ``left_correct`` counts rows that a's root sends left and b's left subtree classifies
     correctly; ``right_correct`` mirrors it on the right. Per batch these are two small
-    matrix products, emitted as partial counters and summed by Spark.
+    matrix products, added up within each task and summed by Spark.
     """
-    order_roots = pack(roots)
-    left = pack(subs, side_starts(subs, "L"))
-    right = pack(subs, side_starts(subs, "R"))
-    bc = spark.sparkContext.broadcast((order_roots, left, right))
+    bc = spark.sparkContext.broadcast((pack(roots), pack(subs, side_starts(subs, "L")), pack(subs, side_starts(subs, "R"))))
     groups = [np.asarray(g, np.int64) for g in groups]
 
-    def run(batches):
-        r_pack, l_pack, rr_pack = bc.value
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            x = features_matrix(batch)
-            y = batch.column("label").to_numpy(zero_copy_only=False)
-            goes_left = root_left(r_pack, x).astype(np.float64)
-            ok_left = (route(l_pack, x) == y[:, None]).astype(np.float64)
-            ok_right = (route(rr_pack, x) == y[:, None]).astype(np.float64)
-            gi, ai, bi, lc, rc = [], [], [], [], []
-            for g, idx in enumerate(groups):
-                d = goes_left[:, idx]
-                cl = d.T @ ok_left[:, idx]
-                cr = (1.0 - d).T @ ok_right[:, idx]
-                m = len(idx)
-                gi.append(np.full(m * m, g, np.int32))
-                ai.append(np.repeat(np.arange(m, dtype=np.int32), m))
-                bi.append(np.tile(np.arange(m, dtype=np.int32), m))
-                lc.append(np.rint(cl).astype(np.int64).reshape(-1))
-                rc.append(np.rint(cr).astype(np.int64).reshape(-1))
-            if not gi:
-                continue
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(v)) for v in (gi, ai, bi, lc, rc)],
-                names=["g", "a", "b", "left_correct", "right_correct"])
-
-    partial = examples.select("label", "features").mapInArrow(
-        run, "g int, a int, b int, left_correct bigint, right_correct bigint")
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        x, y = features_matrix(batch), batch.column("label").to_numpy(zero_copy_only=False)[:, None]
+        goes_left = root_left(bc.value[0], x).astype(np.float32)
+        sides = [(way, (route(subtrees, x) == y).astype(np.float32)) for way, subtrees in zip((goes_left, 1 - goes_left), bc.value[1:])]
+        return np.rint([np.concatenate([(way[:, g].T @ right[:, g]).ravel() for g in groups]) for way, right in sides]).astype(np.int64)
+
+    partial = summed_in_tasks(examples.select("label", "features"), count,
+                              lambda total: {**_group_places(groups), "left_correct": total[0], "right_correct": total[1]},
+                              "g int, a int, b int, left_correct bigint, right_correct bigint")
     return partial.groupBy("g", "a", "b").agg(F.sum("left_correct").alias("left_correct"),
                                               F.sum("right_correct").alias("right_correct"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from evoforest.operators.structure import tree_lineage
 from evoforest.plans import model_jobs as mj
 from evoforest.plans import structure_jobs as sj
 from evoforest.plans.common import load_catalog, load_sound_catalog
@@ -70,3 +71,32 @@ def test_damaged_trees_are_left_out_on_request(spark, small_dir, tmp_path):
         table.write.parquet(f"{tmp_path}/{name}.parquet")
     everything = set(load_catalog(spark, small_dir).all_tree_ids())
     assert everything - set(load_sound_catalog(spark, str(tmp_path)).all_tree_ids()) == {damaged}
+
+
+def test_pruned_trees_lose_nothing_and_stay_as_they_are(spark, small_dir, tmp_path):
+    pruned = sj.prune_saved_model(spark, small_dir, str(tmp_path / "first")).collect()
+    before = {r["tree_id"]: r["correct"] for r in mj.tree_fitness(spark, small_dir).collect()}
+    paths = {(r["tree_id"], r["path"]): r for r in pruned}
+    nodes = spark.read.parquet(f"{small_dir}/tree_nodes.parquet").join(spark.createDataFrame([(t,) for t, p in paths if not p], "tree_id long"), "tree_id")
+    assert len(pruned) < nodes.count()
+    for (tree, path), r in paths.items():
+        if not path:
+            assert r["correct"] >= before[tree]
+        if r["feature"] is not None:
+            sides = [paths[tree, path + side] for side in "LR"]
+            assert sum(s["flows"] for s in sides) == r["flows"] and sum(s["correct"] for s in sides) == r["correct"]
+    for name in ("flows", "trees", "models"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{tmp_path}/again/{name}.parquet")
+    kept = spark.read.parquet(f"{tmp_path}/first/nodes").select("tree_id", "path", "feature", "threshold", "prediction")
+    kept.write.parquet(f"{tmp_path}/again/tree_nodes.parquet")
+    assert sorted(map(str, sj.prune_saved_model(spark, f"{tmp_path}/again").collect())) == sorted(map(str, pruned))
+    fitness = {r["tree_id"]: r["correct"] for r in mj.tree_fitness(spark, f"{tmp_path}/again").collect()}
+    assert all(fitness[tree] == r["correct"] for (tree, path), r in paths.items() if not path)
+
+
+def test_lineage_ends_at_circles(spark):
+    links = {1: None, 2: 1, 3: 2, 4: 3, 5: 4, 6: 7, 7: 6, 8: 6, 9: 99}  # made up: 6 and 7 name each other
+    trees = spark.createDataFrame([(t, 1, int(p is not None), p, None) for t, p in links.items()],
+                                  "tree_id long, model_id long, generation int, parent_id long, donor_id long")
+    found = {r["tree_id"]: (r["root_ancestor"], r["steps"]) for r in tree_lineage(spark, trees).collect()}
+    assert found == {**{t: (1, t - 1) for t in range(1, 6)}, **{t: (None, None) for t in (6, 7, 8)}, 9: (9, 0)}
