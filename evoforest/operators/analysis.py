@@ -2,8 +2,7 @@
 
 Each function is the table behind one chart of an experiment comparison: the archive is
 cleaned and its stage names recoded to short ordered labels, then accuracy is summarised
-per group with exact, linearly interpolated quartiles (``percentile``, not an approximate
-sketch) and Tukey whiskers. Whiskers are found by joining the per-group quartiles back to
+per group with exact, linearly interpolated quartiles and Tukey whiskers. Whiskers are found by joining the per-group quartiles back to
 the rows, so every step is a grouped aggregate or a join on the group key.
 """
 
@@ -93,6 +92,34 @@ def accuracy_curve(labeled: DataFrame) -> DataFrame:
                     "stage_order", "accuracy"))
 
 
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Sequence[float], accuracy: int = 10_000) -> DataFrame:
+    """``keys``, ``n`` and ``quantiles array<double>``, exact and linearly interpolated, of each group's values.
+
+    No task holds a group's values: mergeable sketches first give a narrow range around each quantile. Values
+    outside it are only counted, and those inside it, a few ten-thousandths, are gone through in order."""
+    keys, qs = list(keys), list(quantiles)
+    around = [min(1.0, max(0.0, q + side * 2 / accuracy)) for q in qs for side in (-1, 1)]
+    sketch = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(value, around, accuracy).alias("around"))
+    ranges = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(q).alias("q"), F.col("around")[2 * i].alias("low"),
+                                F.col("around")[2 * i + 1].alias("high")) for i, q in enumerate(qs)])
+    v, low, high = F.col("v"), F.col("range.low"), F.col("range.high")
+    slots = (rows.select(*keys, F.col(value).alias("v")).join(sketch, keys).select(*keys, "n", "v", F.explode(ranges).alias("range"))
+             .withColumn("slot", F.when(v < low, float("-inf")).when(v > high, float("inf")).otherwise(v))
+             .groupBy(*keys, "n", F.col("range.i").alias("i"), F.col("range.q").alias("q"), "slot")
+             .agg(F.count(F.lit(1)).alias("count"), F.min("v").alias("least"), F.max("v").alias("most")))
+    # The range can miss the wanted value by one place: then it is the nearest one outside.
+    slots = (slots.withColumn("v", F.when(F.col("slot") == float("-inf"), F.col("most")).otherwise(F.col("least")))
+             .withColumn("end", F.sum("count").over(Window.partitionBy(*keys, "i").orderBy("slot"))))
+    place = F.col("q") * (F.col("n") - 1)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank >= F.col("end") - F.col("count")) & (rank < F.col("end")), F.col("v")))
+
+    found = slots.groupBy(*keys, "n", "i", "q").agg(at(F.floor(place)).alias("below"), at(F.ceil(place)).alias("above"))
+    between = F.col("below") + (F.col("above") - F.col("below")) * (place - F.floor(place))
+    return found.groupBy(*keys, "n").agg(F.transform(F.sort_array(F.collect_list(F.struct("i", between.alias("v")))), lambda s: s["v"]).alias("quantiles"))
+
+
 def box_stats(df: DataFrame, keys: Sequence[str], value: str = "accuracy") -> DataFrame:
     """n, quartiles, whiskers at the furthest values within 1.5 IQR, and outlier count."""
     keys = list(keys)
@@ -100,11 +127,8 @@ def box_stats(df: DataFrame, keys: Sequence[str], value: str = "accuracy") -> Da
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
     rows = rows.select(*keys, F.col(value).cast("double").alias("_v"))
-    q = (rows.groupBy(*keys)
-         .agg(F.count(F.lit(1)).alias("n"),
-              F.percentile("_v", [0.25, 0.5, 0.75]).alias("_q"))
-         .select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3")))
+    q = exact_quantiles(rows, keys, "_v", [0.25, 0.5, 0.75]).select(
+        *keys, "n", *[F.col("quantiles")[i].alias(c) for i, c in enumerate(("q1", "median", "q3"))])
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     bounds = q.select(*keys, lo.alias("_lo"), hi.alias("_hi"))

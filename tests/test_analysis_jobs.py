@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from evoforest.operators import analysis as an
+from evoforest.operators.analysis import exact_quantiles
 from evoforest.plans import analysis_jobs as aj
 from tests.conftest import data_root
 from tests.oracle import assert_same
@@ -69,3 +71,14 @@ def test_box_golden(spark):
 
 def test_empty_stage_list(spark, small_dir):
     assert aj.select_stages(spark, small_dir, []).count() == 0
+
+
+@pytest.mark.parametrize("accuracy", [20, 10_000])
+def test_quantiles_are_exact(spark, accuracy):
+    rng = np.random.default_rng(7)
+    groups = {"skewed": rng.lognormal(size=5000), "ties": rng.integers(0, 4, 3001) / 3, "one": np.array([2.5]),
+              **{f"few{n}": rng.normal(size=n) for n in range(2, 12)}}
+    rows = spark.createDataFrame([(g, float(v)) for g, values in groups.items() for v in values], "g string, v double")
+    for r in exact_quantiles(rows.repartition(7), ["g"], "v", [0.0, 0.25, 0.5, 0.75, 1.0], accuracy).collect():
+        assert r["n"] == len(groups[r["g"]])
+        assert r["quantiles"] == pytest.approx(np.quantile(groups[r["g"]], [0.0, 0.25, 0.5, 0.75, 1.0]))
