@@ -428,11 +428,51 @@ def fitness_weights(examples: DataFrame, catalog: ModelCatalog,
     return {int(r["tree_id"]): int(r["correct"]) for r in rows}
 
 
-def weighted_population_vote(examples: DataFrame, catalog: ModelCatalog) -> DataFrame:
-    """Population vote in which every member's vote counts its own correct count."""
-    pops = catalog.populations()
-    weights = fitness_weights(examples, catalog, [t for e in pops for t in e.tree_ids])
-    return ensemble_votes(examples, catalog, pops, ["model_id"], weights=weights)
+def weighted_population_vote(examples: DataFrame, catalog: ModelCatalog, num_classes: int = NUM_CLASSES) -> DataFrame:
+    """Population vote in which every member's vote counts its own correct count.
+
+    Each flow is routed once: a stored matrix keeps what every tree predicts for it, one byte a tree, from which
+    first the weights and then the votes are counted."""
+    pops, spark = catalog.populations(), catalog.spark
+    order = sorted({t for e in pops for t in e.tree_ids})
+    trees = catalog.compiled(order)
+    classes = max([num_classes - 1, *(c for t in order for c in trees[t].leaf_predictions())]) + 1
+    if not order or classes > 255 or sum(len(t.nodes) for t in trees.values()) > catalog.max_nodes:
+        weights = fitness_weights(examples, catalog, order)
+        return ensemble_votes(examples, catalog, pops, ["model_id"], weights=weights)
+    bc = scorer(catalog, order).bc
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                preds = route(bc.value, features_matrix(batch)).astype(np.uint8)  # a missing prediction is class 255
+                yield pa.record_batch({"flow_id": batch.column("flow_id"), "label": batch.column("label"),
+                                       "preds": pa.array([row.tobytes() for row in preds], pa.binary())})
+
+    def matrix(batch: pa.RecordBatch) -> np.ndarray:
+        return np.frombuffer(b"".join(batch.column("preds").to_pylist()), np.uint8).reshape(-1, len(order))
+
+    checkpoint_dir(spark)
+    stored = examples.select("flow_id", "label", "features").mapInArrow(predict, "flow_id bigint, label int, preds binary").checkpoint()
+    right = summed_in_tasks(
+        stored, lambda batch: (matrix(batch) == batch.column("label").to_numpy(zero_copy_only=False)[:, None]).sum(axis=0),
+        lambda total: {"t": np.arange(len(total), dtype=np.int32), "correct": total}, "t int, correct bigint")
+    weights = np.zeros(len(order), np.int64)
+    for r in right.groupBy("t").agg(F.sum("correct").alias("correct")).collect():
+        weights[r["t"]] = r["correct"]
+    groups = [(e.key[0], np.searchsorted(order, e.tree_ids)) for e in pops]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            preds = matrix(batch)
+            for model_id, own in groups:
+                win, score = vote(preds[:, own], weights[own], classes)
+                yield pa.record_batch({"model_id": pa.array(np.full(len(win), model_id)), "flow_id": batch.column("flow_id"),
+                                       "label": batch.column("label"), "prediction": pa.array(win), "score": pa.array(score)})
+
+    return stored.mapInArrow(count, "model_id bigint, flow_id bigint, label int, prediction int, score bigint")
 
 
 def per_tree_confusion(examples: DataFrame, catalog: ModelCatalog,

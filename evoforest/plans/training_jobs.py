@@ -35,18 +35,19 @@ def train_forests(spark: SparkSession, train: DataFrame, params: ForestParams, n
 
 def grow_forests(spark: SparkSession, laid: DataFrame, params: ForestParams, num_forests: int,
                  seed: int) -> tuple[DataFrame, list[float]]:
-    """As ``train_forests``, on rows from ``training_layout``, which several calls can share."""
-    parts, times = [], []
-    for f in range(1, num_forests + 1):
-        started = time.perf_counter()
-        model = fit_laid_out(laid, replace(params, seed=forest_seed(seed, f)))
-        times.append(time.perf_counter() - started)
-        parts.append(export_nodes(spark, model).withColumn("forest_no", F.lit(f)))
-    pooled = parts[0]
-    for p in parts[1:]:
-        pooled = pooled.unionByName(p)
-    return pooled.select("forest_no", "tree_no", "path", "feature", "threshold",
-                         "prediction"), times
+    """As ``train_forests``, on rows from ``training_layout``, which several calls can share.
+
+    All forests' trees grow together in one fit, so the passes over the data do not grow with the number of
+    forests. Every tree draws its own rows and features, so the forests differ; each counts the same
+    share of the fit's time."""
+    started = time.perf_counter()
+    size = params.num_trees
+    together = replace(params, num_trees=size * num_forests, subset_strategy=params.strategy(), seed=forest_seed(seed, 1))
+    nodes = export_nodes(spark, fit_laid_out(laid, together))
+    took = (time.perf_counter() - started) / num_forests
+    place = F.col("tree_no") - 1
+    return nodes.select((F.floor(place / size) + 1).cast("int").alias("forest_no"), (place % size + 1).alias("tree_no"),
+                        "path", "feature", "threshold", "prediction"), [took] * num_forests
 
 
 def _catalog(spark, pooled: DataFrame, model_id: int) -> ModelCatalog:
