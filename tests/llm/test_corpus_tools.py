@@ -282,8 +282,8 @@ def test_neighbours_reach_the_wanted_recall(spark):
     vectors[100:150] = vectors[100]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(900, None), (1000, [0.0] * 24), (1100, [float("nan")] * 24), (1200, [None] + [1.0] * 23)]
-    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
-    found = neighbours.nearest(table, "vec_id % 100 = 0", shard_rows=200).collect()
+    table = spark.createDataFrame(rows + odd + rows[:150], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, "vec_id % 100 = 0", cell_rows=100).collect()
     hits = 0
     for q in range(0, 600, 100):
         distance = np.sqrt(((vectors - vectors[q]) ** 2).sum(axis=1))
