@@ -34,7 +34,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts of a column as one byte array, and the offsets of the rows in it.
 
     A null text has no bytes."""
-    column = pc.fill_null(column, "").cast(pa.large_binary())
+    column = column.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(column.buffers()[1], np.int64, len(column) + 1, column.offset * 8)
     data = column.buffers()[2]
     raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.empty(0, np.uint8)

@@ -11,23 +11,26 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterable, Iterator, MutableSequence
+from collections.abc import Iterator, MutableSequence
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from evoforest.llm.batches import ENCODED_BYTES, text_blocks
+from evoforest.llm.batches import ENCODED_BYTES, text_blocks, text_bytes
 from evoforest.llm.word_cache import WordCache
 
 SPACE = "▁"
 #: Longest part of a text that is encoded at once, up to the end of its last word.
 RUN_CHARS = 1 << 16
+#: Texts that are decoded at once.
+DECODED_TEXTS = 500
 _WORD_END = re.compile(f"[^{SPACE}](?={SPACE})")
 _UNKNOWN = -1
 
@@ -41,21 +44,17 @@ def _tables(length: int) -> tuple[MutableSequence[int], MutableSequence[int]]:
 
 
 class PieceCodec:
-    """Encodes and decodes texts with the vocabulary of a SentencePiece model."""
+    """Encodes texts with the vocabulary of a SentencePiece model."""
 
     def __init__(self, model: bytes):
         proto = ModelProto.FromString(model)
         kinds = ModelProto.SentencePiece
         self.processor = SentencePieceProcessor(model_proto=model)
         self.merges = proto.trainer_spec.model_type == 2
-        self.prefix = proto.normalizer_spec.add_dummy_prefix
         self.unknown = self.processor.unk_id()
         self.pieces = [p.piece for p in proto.pieces]
         self.score = {p.piece: p.score for p in proto.pieces if p.type in (kinds.NORMAL, kinds.USER_DEFINED)}
         self.byte_ids = {int(p.piece[1:-1], 16): i for i, p in enumerate(proto.pieces) if p.type == kinds.BYTE}
-        self.plain = [b"" if p.type == kinds.CONTROL else bytes([int(p.piece[1:-1], 16)]) if p.type == kinds.BYTE
-                      else p.piece.replace(SPACE, " ").encode() for p in proto.pieces]
-        self.plain[self.unknown] = " ⁇ ".encode()
         self.automaton = ahocorasick.Automaton()
         for i, piece in enumerate(self.pieces):
             if piece in self.score:
@@ -159,9 +158,26 @@ class PieceCodec:
         known = iter(self.words.encode_texts([t[1:].split(SPACE) for t, s in zip(texts, single) if s]))
         return [next(known) if s else self._encode_runs(t) for t, s in zip(texts, single)]
 
-    def decode(self, ids: Iterable[int]) -> str:
-        text = b"".join(map(self.plain.__getitem__, ids)).decode("utf-8", "replace")
-        return text[1:] if self.prefix and text[:1] == " " else text
+
+class PieceDecoder:
+    """Turns ids back into texts; all pieces of many texts are looked up and joined at once."""
+
+    def __init__(self, model: bytes):
+        proto = ModelProto.FromString(model)
+        kinds = ModelProto.SentencePiece
+        self.prefix = proto.normalizer_spec.add_dummy_prefix
+        self.plain = pa.array([" ⁇ ".encode() if p.type == kinds.UNKNOWN else b"" if p.type == kinds.CONTROL
+                               else bytes([int(p.piece[1:-1], 16)]) if p.type == kinds.BYTE
+                               else p.piece.replace(SPACE, " ").encode() for p in proto.pieces], pa.large_binary())
+
+    def decode(self, ids: pa.ListArray) -> list[str | None]:
+        """The text of each list; null for a null list."""
+        lengths = pc.fill_null(ids.value_lengths(), 0).to_numpy(zero_copy_only=False)
+        raw, ends = text_bytes(self.plain.take(ids.flatten()))  # all pieces one after the other
+        at, data = ends[np.concatenate([[0], np.cumsum(lengths)])].tolist(), raw.tobytes()
+        skip = int(self.prefix)
+        return [None if unknown else data[a + (skip and data[a:a + 1] == b" "):b].decode("utf-8", "replace")
+                for a, b, unknown in zip(at, at[1:], ids.is_null().to_pylist())]
 
 
 @lru_cache(maxsize=1)
@@ -170,6 +186,11 @@ def shared_codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
+@lru_cache(maxsize=1)
+def shared_decoder(model: bytes) -> PieceDecoder:
+    return PieceDecoder(model)
+
+
 def read_model(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
@@ -203,12 +224,11 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     Null ids give a null text. Texts come back as they were, apart from what the model's own
     normalisation changes and the space mark, which is read as a space."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = shared_codec(model)
         for batch in batches:
-            ids = batch.column("piece_ids")
-            texts = [codec.decode(x.values.to_pylist()) if x.is_valid else None for x in ids]
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_pieces": ids.value_lengths(),
-                                   "piece_ids": ids, "text": pa.array(texts, pa.string())})
+            for part in (batch.slice(i, DECODED_TEXTS) for i in range(0, batch.num_rows, DECODED_TEXTS)):
+                ids = part.column("piece_ids")
+                yield pa.record_batch({"doc_id": part.column("doc_id"), "n_pieces": ids.value_lengths(), "piece_ids": ids,
+                                       "text": pa.array(shared_decoder(model).decode(ids), pa.string())})
 
     return encoded.select("doc_id", "piece_ids").mapInArrow(
         run, "doc_id long, n_pieces int, piece_ids array<int>, text string")

@@ -32,6 +32,21 @@ from evoforest.session import checkpoint_dir
 _JOINED = re.compile(r"\s(?!\S)|(?:[^\w\s]|_)[.,;:!?]\s|\0")
 
 
+_ASCII = frozenset(map(chr, range(128)))
+#: ASCII white space as a space, marks that end a word as a dot, letters, digits and all other bytes of a
+#: letter as a, control characters as zero, and the rest as #.
+_KINDS = bytes(32 if c in b" \t\n\v\f\r" else 46 if c in b".,;:!?" else 97 if c > 127 or chr(c).isalnum() else 0 if c < 32 else 35
+               for c in range(256))
+
+
+def _has_single_words(text: str) -> bool:
+    """Whether ``_JOINED`` finds nothing in a text, mostly without looking at its characters one by one."""
+    if not text.isascii() and not all(map(str.isalnum, set(text) - _ASCII)):
+        return _JOINED.search(text) is None
+    kinds = text.encode().translate(_KINDS)
+    return not (kinds[-1:] == b" " or b"  " in kinds or b"#. " in kinds or b".. " in kinds or b"\0" in kinds)
+
+
 def _split_words(text: str) -> list[str]:
     """The words of a text, each with a space before it but for those that begin with ``\\0``.
 
@@ -51,7 +66,7 @@ class TextEncoder:
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         size = self.tokenizer.get_vocab_size()
         self.opens = np.array([(self.tokenizer.id_to_token(i) or "")[:1] == "Ġ" for i in range(size)])
-        self.words = WordCache(self._encode_words)
+        self.words = WordCache(self._encode_words, 400_000)
 
     def _encode_whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<i4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -66,7 +81,7 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian 32-bit integers, without special tokens around it."""
-        plain = [_JOINED.search(t) is None and not any(a in t for a in self.added) for t in texts]
+        plain = [_has_single_words(t) and not any(a in t for a in self.added) for t in texts]
         known = iter(self.words.encode_texts([_split_words(t) for t, p in zip(texts, plain) if p]))
         whole = iter(self._encode_whole([t for t, p in zip(texts, plain) if not p]))
         return [next(known if p else whole) for p in plain]

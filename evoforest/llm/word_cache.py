@@ -12,7 +12,7 @@ class WordCache:
     one is full it becomes the old one, from which words that are met again move back. So frequent words
     stay, and memory is bounded."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 150_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 250_000):
         self.encode, self.limit = encode, limit
         self.ids: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
