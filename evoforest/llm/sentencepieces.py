@@ -61,9 +61,8 @@ class PieceCodec:
                 self.automaton.add_word(piece, (i, len(piece), self.score[piece], piece[0] == SPACE))
         self.automaton.make_automaton()
         self.worst = min(self.score.values(), default=0.0) - 10
-        self.opens = np.array([p[:1] == SPACE for p in self.pieces])
         self.beside: dict[int, bool] = {}
-        self.words = WordCache(self._encode_words)
+        self.words = WordCache(self._encode_word)
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the characters of two pieces gives these two pieces again."""
@@ -87,11 +86,9 @@ class PieceCodec:
         apart = self.beside[left * len(self.pieces) + right] = parts == [a, b] and best == low
         return apart
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of many words, each with one space mark before it."""
-        ids = np.array(self.encode_piecewise(SPACE + SPACE.join(words)), "<i4")
-        data, at = ids.tobytes(), (np.append(np.flatnonzero(self.opens[ids]), len(ids)) * 4).tolist()
-        return [data[a:b] for a, b in zip(at, at[1:])]
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of a word with one space mark before it."""
+        return array("i", self.encode_piecewise(SPACE + word)).tobytes()
 
     def _encode_runs(self, text: str) -> bytes:
         """Ids of a normalised text; no piece goes on after the end of a word, so long texts are cut there."""
@@ -155,8 +152,7 @@ class PieceCodec:
         """Token ids of each text as little-endian 32-bit integers."""
         texts = [self.processor.normalize(t) for t in texts]
         single = [t[:1] == SPACE and t[-1] != SPACE and SPACE * 2 not in t for t in texts]
-        known = iter(self.words.encode_texts([t[1:].split(SPACE) for t, s in zip(texts, single) if s]))
-        return [next(known) if s else self._encode_runs(t) for t, s in zip(texts, single)]
+        return [self.words.encode_text(t[1:].split(SPACE)) if s else self._encode_runs(t) for t, s in zip(texts, single)]
 
 
 class PieceDecoder:

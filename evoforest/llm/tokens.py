@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -64,27 +65,27 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         #: Strings that have an id of their own wherever they stand, also inside a word.
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        size = self.tokenizer.get_vocab_size()
-        self.opens = np.array([(self.tokenizer.id_to_token(i) or "")[:1] == "Ġ" for i in range(size)])
-        self.words = WordCache(self._encode_words, 400_000)
+        self.model = self.tokenizer.model
+        #: The tokenizer's letter for each byte.
+        self.letters = {b: chr(b) if chr(b).isprintable() and b not in (32, 160, 173) else None for b in range(256)}
+        self.letters |= dict(zip([b for b, c in self.letters.items() if c is None], map(chr, range(256, 512))))
+        self.words = WordCache(self._encode_word, 600_000)
 
     def _encode_whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<i4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of many words; those with a space before them are encoded together."""
-        spaced = "".join([f" {w}" for w in words if w[:1] != "\0"])
-        joined, *alone = self._encode_whole([spaced, *[w[1:] for w in words if w[:1] == "\0"]])
-        at = (np.append(np.flatnonzero(self.opens[np.frombuffer(joined, "<i4")]), len(joined) // 4) * 4).tolist()
-        parts, alone = iter([joined[a:b] for a, b in zip(at, at[1:])]), iter(alone)
-        return [next(alone if w[:1] == "\0" else parts) for w in words]
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of a word with a space before it, or of one without that begins with ``\\0``."""
+        text = word[1:] if word[:1] == "\0" else f" {word}"
+        if text.strip(" ").isalpha():  # a word of letters alone is not cut any further
+            letters = text.encode().decode("latin-1").translate(self.letters)
+            return array("i", [t.id for t in self.model.tokenize(letters)]).tobytes()
+        return self._encode_whole([text])[0]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian 32-bit integers, without special tokens around it."""
         plain = [_has_single_words(t) and not any(a in t for a in self.added) for t in texts]
-        known = iter(self.words.encode_texts([_split_words(t) for t, p in zip(texts, plain) if p]))
-        whole = iter(self._encode_whole([t for t, p in zip(texts, plain) if not p]))
-        return [next(known if p else whole) for p in plain]
+        return [self.words.encode_text(_split_words(t)) if p else self._encode_whole([t])[0] for t, p in zip(texts, plain)]
 
 
 @lru_cache(maxsize=1)

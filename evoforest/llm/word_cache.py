@@ -5,28 +5,24 @@ from __future__ import annotations
 from collections.abc import Callable
 
 
-class WordCache:
-    """Encodes lists of words to token ids, as little-endian 32-bit integers in byte strings.
+class WordCache(dict):
+    """Token ids of words, as little-endian 32-bit integers in byte strings, encoded when first asked for.
 
-    ``encode`` takes many different words and returns the ids of each. Words are kept in two generations of about ``limit`` each: when the young
-    one is full it becomes the old one, from which words that are met again move back. So frequent words
-    stay, and memory is bounded."""
+    Words are kept in two generations of about ``limit`` each: when the young one is full it becomes
+    the old one, from which words that are met again move back. So frequent words stay, and memory
+    is bounded."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 250_000):
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 250_000):
+        super().__init__()
         self.encode, self.limit = encode, limit
-        self.ids: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
-    def encode_texts(self, texts: list[list[str]]) -> list[bytes]:
-        words = set().union(*texts)
-        missing = words.difference(self.ids)
-        if len(self.ids) + len(missing) > self.limit:
-            self.old, self.ids, missing = self.ids, {}, words
-        again = missing.intersection(self.old)
-        self.ids.update((w, self.old[w]) for w in again)
-        new = list(missing - again)
-        for i in range(0, len(new), 1000):
-            part = new[i:i + 1000]
-            self.ids.update(zip(part, self.encode(part), strict=True))
-        get = self.ids.__getitem__
-        return [b"".join(map(get, text)) for text in texts]
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= self.limit:
+            self.old = dict(self)
+            self.clear()
+        ids = self[word] = self.old.get(word) or self.encode(word)
+        return ids
+
+    def encode_text(self, words: list[str]) -> bytes:
+        return b"".join(map(self.__getitem__, words))
