@@ -14,6 +14,7 @@ import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +39,16 @@ def _plain_text(text: str) -> bytes:
     return _GAPS.sub(lambda gap: b"\n" if b"\n" in gap[0] else b" ", data).strip(b" \n")
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+@lru_cache(maxsize=2)
+def _all_powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[:1] = 1
-    return np.multiply.accumulate(out)
+    return np.multiply.accumulate(out, out=out)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers modulo 2**64; tables are kept in sizes that many blocks share."""
+    return _all_powers(base, 1 << max(20, n.bit_length()))[:n]
 
 
 class Fingerprints:
@@ -53,19 +60,21 @@ class Fingerprints:
         self.starts = np.concatenate([[0], gap + 1]) if len(raw) else np.empty(0, np.int64)
         self.ends = np.append(gap, len(raw)) if len(raw) else np.empty(0, np.int64)
         self.piece = np.searchsorted(np.flatnonzero(raw == 10), self.starts)
-        powers = _powers(_BASE, len(raw))
         self.sums = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * powers, out=self.sums[1:])
+        self.sums[1:] = raw
+        self.sums[1:] += np.uint64(1)
+        self.sums[1:] *= _powers(_BASE, len(raw))
+        np.cumsum(self.sums, out=self.sums)
         self.back = _powers(_INVERSE, len(raw))[self.starts]
         self.seed = np.frombuffer(hashlib.blake2b(lang.encode("utf-8", "surrogatepass"), digest_size=8).digest(), np.uint64)[0]
 
     def of(self, words: int) -> tuple[np.ndarray, np.ndarray]:
-        """First word of each run of so many words, and its fingerprint."""
+        """First word of each run of so many words, and its fingerprint in 48 bits; odd for single words."""
         last = words - 1
         first = np.flatnonzero(self.piece[last:] == self.piece[:len(self.piece) - last])
         mark = (self.sums[self.ends[first + last]] - self.sums[self.starts[first]]) * self.back[first] + self.seed
         mark = (mark ^ (mark >> np.uint64(32))) * np.uint64(_BASE)
-        return first, (mark ^ (mark >> np.uint64(29))).view(np.int64)
+        return first, (mark >> np.uint64(16)).view(np.int64) & ~1 | (words == 1)
 
 
 def _text_blocks_by_language(docs: DataFrame, block_bytes: int) -> DataFrame:
@@ -149,7 +158,7 @@ def phrase_counts(docs: DataFrame, min_count: int = 30, block_bytes: int = 1 <<
 
     short = spark.read.parquet(f"{path}/short")
     by_block = texts.select("block", "lang", "text").groupBy("block")
-    longer = by_block.cogroup(short.groupBy("block")).applyInArrow(longer_runs, "mark long, block long, n long")
+    longer = by_block.cogroup(short.where("mark & 1 = 0").groupBy("block")).applyInArrow(longer_runs, "mark long, block long, n long")
     _frequent(longer, min_count).write.parquet(f"{path}/long")
 
     def read_phrases(block: pa.Table, known: pa.Table) -> pa.Table:
