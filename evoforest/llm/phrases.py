@@ -125,7 +125,7 @@ def _marks(block: int, marks: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"mark": marks, "block": np.full(len(marks), block), "n": n})
 
 
-def phrase_counts(docs: DataFrame, min_count: int = 30, block_bytes: int = 1 << 19) -> tuple[DataFrame, DataFrame]:
+def phrase_counts(docs: DataFrame, min_count: int = 30, block_bytes: int = 3 << 18) -> tuple[DataFrame, DataFrame]:
     """Counts ``lang, phrase, words, n`` of all phrases of one to four words that occur ``min_count``
     times or more, and ``lang, n``, all words of each language.
 
