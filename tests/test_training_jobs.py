@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from evoforest.functions.trees import Node, Tree
 from evoforest.operators.training import ForestParams, export_nodes, fit_forest
