@@ -1,8 +1,10 @@
 """Structured Streaming jobs over arriving flow capture files and report batches.
 
-Every job reads its input folder with the file source, one file per micro-batch in arrival
-order (``maxFilesPerTrigger=1``), keeps its progress in a checkpoint folder, and can be run
-continuously or, as here, with ``availableNow`` to process what has arrived and stop.
+Every job reads its input folder with the file source, all files that have arrived in one
+micro-batch, keeps its progress in a checkpoint folder, and can be run continuously or, as
+here, with ``availableNow`` to process what has arrived and stop. Rules that depend on the
+order of files are applied inside the batch, so a backlog of many files costs no more batches
+than one file.
 
 * ``scored_counts`` and ``attack_alerts`` use Spark's own streaming state: a global
   ``dropDuplicates`` on ``flow_id`` (state grows with distinct ids; the RocksDB state store is
@@ -44,26 +46,19 @@ _HOUR_US = 3_600_000_000
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-# Files per micro-batch: per-file rules are applied in file order inside each batch.
-FILES_PER_TRIGGER = 100
-
-
-def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
-    """Arriving files, oldest first, at most ``files_per_trigger`` per micro-batch."""
-    r = spark.readStream.schema(schema).option("latestFirst", False)
-    if files_per_trigger:
-        r = r.option("maxFilesPerTrigger", files_per_trigger)
-    return r.parquet(folder)
+def file_stream(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The rows of arriving files; a micro-batch holds every file that is new."""
+    return spark.readStream.schema(schema).parquet(folder)
 
 
 def file_order(rows: DataFrame) -> DataFrame:
-    """Per capture file of a batch: arrival time, largest start and the file's position.
+    """Per capture file of a batch: arrival time, rows, largest start and the file's position.
 
     One row per file of the batch, so the ordering window is small.
     """
     files = rows.groupBy("capture_file").agg(F.min("ingested_at").alias("_ing"),
-                                             F.max("started_at").alias("_mx"))
+                                             F.max("started_at").alias("_mx"),
+                                             F.count(F.lit(1)).alias("_rows"))
     w = Window.orderBy("_ing", "capture_file")
     return (files.withColumn("_pos", F.row_number().over(w))
             .withColumn("_prev_mx", F.max("_mx").over(
@@ -98,7 +93,7 @@ def scored_counts(spark: SparkSession, landing: str, catalog: ModelCatalog, chec
                   target: str) -> DataFrame:
     """Hourly counts per model and predicted class of the population votes of arriving flows."""
     _use_rocksdb(spark)
-    flows = (file_stream(spark, landing, FLOWS_SCHEMA, None).where(label_ok() & features_ok())
+    flows = (file_stream(spark, landing, FLOWS_SCHEMA).where(label_ok() & features_ok())
              .select("flow_id", "features", "label", "started_at")
              .dropDuplicates(["flow_id"]))
     votes = scoring.ensemble_votes(flows, catalog, catalog.populations(), ["model_id"],
@@ -127,7 +122,7 @@ def attack_alerts(spark: SparkSession, landing: str, catalog: ModelCatalog,
     if model_id is None:
         model_id = min(e.key[0] for e in pops)
     pop = [e for e in pops if e.key[0] == model_id]
-    flows = (file_stream(spark, landing, FLOWS_SCHEMA, None).where(label_ok() & features_ok())
+    flows = (file_stream(spark, landing, FLOWS_SCHEMA).where(label_ok() & features_ok())
              .select("flow_id", "features", "label", "dst_addr", "started_at")
              .dropDuplicates(["flow_id"]))
     votes = scoring.ensemble_votes(
@@ -164,10 +159,9 @@ def label_windows(spark: SparkSession, landing: str, checkpoint: str, target: st
                   delay_s: int = 7200, window_s: int = 600) -> DataFrame:
     """Ten-minute counts of labeled flows and bytes, behind a watermark of earlier files.
 
-    Per batch (one file): the watermark is the largest ``started_at`` of all earlier files
-    minus ``delay_s``; rows below it go to the ``late`` side table; kept valid flows not
-    counted before are added to their window. Windows that the new watermark has passed are
-    emitted once to ``emitted``; the returned table has every window, open ones included.
+    Per file, the watermark is the largest ``started_at`` of all earlier files minus
+    ``delay_s``; rows below it go to the ``late`` side table; kept valid flows not counted
+    before are added to their window. Windows that the new watermark has passed are emitted once to ``emitted``; the returned table has every window, open ones included.
     """
     unit = window_s * 1_000_000
     meta = VersionedTable(spark, target + "/meta")
@@ -179,20 +173,18 @@ def label_windows(spark: SparkSession, landing: str, checkpoint: str, target: st
     def step(df: DataFrame, bid: int) -> None:
         prev = meta.read(before=bid)
         top = prev.first()["max_started"] if prev is not None else None
-        rows = df.select("flow_id", "capture_file", "ingested_at", "started_at", "features",
-                         "label")
-        files = file_order(rows).checkpoint()
+        files = file_order(df).checkpoint()
         prev_top = F.lit(top).cast("timestamp")
         earlier = F.greatest(prev_top, F.col("_prev_mx"))
         wm = F.when(earlier.isNotNull(), earlier - F.expr(f"INTERVAL {delay_s} SECONDS"))
-        tagged = (rows.join(F.broadcast(files.select("capture_file", "_pos", wm.alias("_wm"))),
-                            "capture_file")
+        tagged = (df.join(F.broadcast(files.select("capture_file", "_pos", wm.alias("_wm"))),
+                          "capture_file")
                   .withColumn("_late", F.coalesce(F.col("started_at") < F.col("_wm"),
                                                   F.lit(False)))).checkpoint()
         late.write(tagged.where("_late").groupBy("capture_file")
                    .agg(F.count(F.lit(1)).alias("dropped")).withColumn("batch_id", F.lit(bid)),
                    bid)
-        kept = first_per_flow(tagged.where(~F.col("_late") & label_ok() & features_ok()))
+        kept = first_per_flow(tagged.where(~F.col("_late") & F.col("_valid")))
         earlier_ids = [seen.path(v) for v in seen.versions() if v < bid]
         if earlier_ids:
             kept = kept.join(spark.read.parquet(*earlier_ids), "flow_id", "left_anti")
@@ -200,7 +192,7 @@ def label_windows(spark: SparkSession, landing: str, checkpoint: str, target: st
         seen.write(kept.select("flow_id"), bid)
         add = (kept.groupBy(utc_floor("started_at", unit).alias("window_start"), "label")
                .agg(F.count(F.lit(1)).alias("flows"),
-                    F.sum(F.col("features")[3] + F.col("features")[4]).alias("bytes")))
+                    F.sum("_bytes").alias("bytes")))
         old = windows.read(before=bid)
         merged = add if old is None else (
             old.select("window_start", "label", "flows", "bytes").unionByName(add)
@@ -220,7 +212,12 @@ def label_windows(spark: SparkSession, landing: str, checkpoint: str, target: st
             emitted.write(out.withColumn("batch_id", F.lit(bid)), bid)
         meta.write(spark.createDataFrame([(new_top,)], "max_started timestamp"), bid)
 
-    _run(file_stream(spark, landing, FLOWS_SCHEMA).writeStream.foreachBatch(step), checkpoint)
+    # The feature arrays stay behind in the scan: windows need only their validity and bytes.
+    flows = file_stream(spark, landing, FLOWS_SCHEMA).select(
+        "flow_id", "capture_file", "ingested_at", "started_at", "label",
+        (label_ok() & features_ok()).alias("_valid"),
+        (F.get("features", F.lit(3)) + F.get("features", F.lit(4))).alias("_bytes"))
+    _run(flows.writeStream.foreachBatch(step), checkpoint)
     out = windows.read()
     schema = "window_start timestamp, label int, flows bigint, bytes double"
     if out is None:
@@ -246,20 +243,17 @@ def ingest_capture_files(spark: SparkSession, landing: str, checkpoint: str,
         if logged:
             rows = rows.join(spark.read.parquet(*logged).select("capture_file"),
                              "capture_file", "left_anti")
-        files = file_order(rows)
-        rows = rows.join(F.broadcast(files.select("capture_file", "_pos")), "capture_file") \
-            .checkpoint()
-        new = first_per_flow(rows.where(label_ok() & features_ok()))
+        files = file_order(rows).checkpoint()
+        new = first_per_flow(rows.where(label_ok() & features_ok())
+                             .join(F.broadcast(files.select("capture_file", "_pos")), "capture_file"))
         earlier = [examples.path(v) for v in committed_versions() if v < bid]
         if earlier:
             new = new.join(spark.read.parquet(*earlier).select("flow_id"), "flow_id", "left_anti")
         examples.write(new.select("flow_id", "features", "label", "capture_file"), bid)
         loaded = spark.read.parquet(examples.path(bid)).groupBy("capture_file").agg(
             F.count(F.lit(1)).alias("loaded"))
-        entry = (rows.groupBy("capture_file").agg(F.min("ingested_at").alias("ingested_at"),
-                                                  F.count(F.lit(1)).alias("rows"))
-                 .join(loaded, "capture_file", "left")
-                 .select("capture_file", "ingested_at", "rows",
+        entry = (files.join(loaded, "capture_file", "left")
+                 .select("capture_file", F.col("_ing").alias("ingested_at"), F.col("_rows").alias("rows"),
                          F.coalesce("loaded", F.lit(0)).cast("bigint").alias("loaded")))
         log.write(entry, bid)
 
@@ -304,7 +298,7 @@ def merge_stage_results(spark: SparkSession, landing: str, checkpoint: str,
                 .select(*keys, "k.written_at", "k.block", "k.name", "k.accuracy", "k.complete"))
         table.write(best, bid)
 
-    _run(file_stream(spark, landing, REPORTS_SCHEMA, None).writeStream.foreachBatch(step),
+    _run(file_stream(spark, landing, REPORTS_SCHEMA).writeStream.foreachBatch(step),
          checkpoint)
     out = table.read()
     if out is None:
