@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from evoforest.plans import flow_jobs as fj
+from evoforest.sources.flows import features_ok
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -94,3 +97,15 @@ def test_distinct_sources_estimate(spark, small_dir):
         for c in ("sources", "attack_sources"):
             exact = w[c]
             assert abs(g[c] - exact) <= (1 if exact < 20 else 0.05 * exact), (d, c)
+
+
+def test_validity_of_features_is_compiled_and_exact(spark, capsys):
+    good, nan, inf = [1e308, -0.0] * 10, float("nan"), float("inf")
+    cases = [(good, True), (None, False), ([], False), (good[1:], False), (good + [1.0], False), ([None] + good[1:], False),
+             (good[1:] + [nan], False), ([inf] + good[1:], False), (good[1:] + [-inf], False), ([inf, -inf] * 10, False)]
+    rows = spark.createDataFrame(cases, "features array<double>, expected boolean")
+    assert [r.ok for r in rows.select(features_ok().alias("ok")).collect()] == [expected for _, expected in cases]
+    rows.where(features_ok()).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM leaves longer methods to its interpreter.
+    assert sizes and max(sizes) < 8_000
