@@ -54,3 +54,8 @@ def test_vote_plan_scans_once_and_shuffles_once(spark, small_dir):
     assert plan.count("FileScan parquet") == 1
     assert plan.count("Exchange hashpartitioning") == 1
     assert "ReadSchema: struct<flow_id:bigint,features:array<double>,label:int>" in plan
+
+
+def test_predictions_leave_their_flow_one_by_one(spark, small_dir):
+    plan = mj.predict_trees(spark, small_dir)._jdf.queryExecution().toString()
+    assert "posexplode" in plan and "arrays_zip" not in plan
