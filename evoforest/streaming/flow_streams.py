@@ -7,8 +7,8 @@ order of files are applied inside the batch, so a backlog of many files costs no
 than one file.
 
 * ``scored_counts`` and ``attack_alerts`` use Spark's own streaming state: a global
-  ``dropDuplicates`` on ``flow_id`` (state grows with distinct ids; the RocksDB state store is
-  switched on for it) and a streaming aggregation. Their results are aggregates whose size is
+  ``dropDuplicates`` on ``flow_id`` after scoring (state grows with distinct ids, of attacks only for
+  the alerts; the RocksDB state store is switched on for it) and a streaming aggregation. Their results are aggregates whose size is
   bounded by the key space (models x hours x classes, destinations x hours x classes), so
   each micro-batch publishes the complete result as a new table version.
 * ``label_windows``, ``ingest_capture_files`` and ``merge_stage_results`` need per-file rules
@@ -123,14 +123,14 @@ def attack_alerts(spark: SparkSession, landing: str, catalog: ModelCatalog,
         model_id = min(e.key[0] for e in pops)
     pop = [e for e in pops if e.key[0] == model_id]
     flows = (file_stream(spark, landing, FLOWS_SCHEMA).where(label_ok() & features_ok())
-             .select("flow_id", "features", "label", "dst_addr", "started_at")
-             .dropDuplicates(["flow_id"]))
+             .select("flow_id", "features", "dst_addr", "started_at"))
     votes = scoring.ensemble_votes(
-        flows, catalog, pop, ["model_id"], keep=["dst_addr", "started_at"],
-        keep_schema="dst_addr string, started_at timestamp")
+        flows, catalog, pop, ["model_id"], keep=["flow_id", "dst_addr", "started_at"],
+        keep_schema="flow_id bigint, dst_addr string, started_at timestamp")
     attacks = F.broadcast(attack_classes.where("is_attack")
                           .select(F.col("class_id").alias("prediction")))
-    per_class = (votes.join(attacks, "prediction")
+    # Copies of a flow get the same prediction, so only ids of attacks need to be remembered.
+    per_class = (votes.join(attacks, "prediction").dropDuplicates(["flow_id"])
                  .groupBy("dst_addr", utc_floor("started_at", _HOUR_US).alias("hour"),
                           "prediction").agg(F.count(F.lit(1)).alias("n")))
     current = VersionedTable(spark, target + "/current")
