@@ -94,11 +94,11 @@ def scored_counts(spark: SparkSession, landing: str, catalog: ModelCatalog, chec
     """Hourly counts per model and predicted class of the population votes of arriving flows."""
     _use_rocksdb(spark)
     flows = (file_stream(spark, landing, FLOWS_SCHEMA).where(label_ok() & features_ok())
-             .select("flow_id", "features", "label", "started_at")
-             .dropDuplicates(["flow_id"]))
+             .select("flow_id", "features", "label", "started_at"))
     votes = scoring.ensemble_votes(flows, catalog, catalog.populations(), ["model_id"],
                                    keep=["flow_id", "label", "started_at"],
-                                   keep_schema="flow_id bigint, label int, started_at timestamp")
+                                   keep_schema="flow_id bigint, label int, started_at timestamp",
+                                   once_per=["flow_id"])
     counts = (votes.groupBy("model_id", utc_floor("started_at", _HOUR_US).alias("hour"),
                             "prediction")
               .agg(F.count(F.lit(1)).alias("flows"),

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from evoforest.operators import scoring
 from evoforest.operators.scoring import ModelCatalog
 from evoforest.streaming import flow_streams as fs
 from evoforest.streaming.state import VersionedTable
@@ -68,3 +69,15 @@ def test_alerts_remember_only_attacks(spark, scored, tmp_path):
     alerts = fs.attack_alerts(spark, folder, catalog, classes, str(tmp_path / "ckpt"), str(tmp_path / "out"), threshold=10)
     assert [(r.dst_addr, r.attack_flows, r.top_class) for r in alerts.collect()] == [("10.0.0.1", 10, 1)]
     assert _remembered(spark, str(tmp_path / "ckpt")) == 10
+
+
+def test_copies_are_dropped_after_scoring(spark, scored, tmp_path):
+    folder, catalog = scored
+    counts = fs.scored_counts(spark, folder, catalog, str(tmp_path / "ckpt"), str(tmp_path / "out"))
+    assert sorted((r.model_id, r.prediction, r.flows, r.correct) for r in counts.collect()) == [
+        (1, 0, 30, 30), (1, 1, 10, 10), (2, 0, 30, 30), (2, 1, 10, 10)]
+    assert _remembered(spark, str(tmp_path / "ckpt")) == 40
+    votes = scoring.ensemble_votes(spark.read.parquet(folder), catalog, catalog.populations(), ["model_id"], once_per=["flow_id"])
+    assert votes.count() == 80
+    plan = votes._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange") < plan.index("MapInArrow")
