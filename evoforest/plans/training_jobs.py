@@ -86,7 +86,7 @@ def train_population(spark: SparkSession, base_dir: str, params: ForestParams =
                      out_dir: str | None = None) -> DataFrame:
     """Several forests with their own seeds, pooled; each forest is also reported as a stage."""
     checkpoint_dir(spark)
-    train, test = _train_side(_flow_examples(spark, base_dir), train_pct, params.seed, "flow_id")
+    train, test = _train_side(_flow_examples(spark, base_dir).checkpoint(), train_pct, params.seed, "flow_id")
     pooled, times = train_forests(spark, train, params, num_forests, params.seed)
     target = out_dir or new_output_dir(spark, "population_nodes")
     mode = write_mode(spark, target, False)

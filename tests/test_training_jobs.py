@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, timezone
+
 import pytest
+from pyspark.sql import functions as F
 
 from evoforest.functions.trees import Node, Tree
-from evoforest.operators.training import ForestParams, export_nodes, fit_forest
+from evoforest.operators.training import ForestParams, export_nodes, fit_forest, training_layout
 from evoforest.plans import training_jobs as tj
 from evoforest.sources.flows import valid_flows
 
@@ -67,6 +70,13 @@ def test_labels_out_of_range_are_rejected(spark):
         fit_forest(bad, ForestParams(num_trees=1))
 
 
+def test_training_rows_are_stored_as_vectors(spark):
+    """Spark ML reads the rows several times and need not convert them each time."""
+    laid = training_layout(spark.createDataFrame([([float(i), 2.0], i % 3) for i in range(9)], "features array<double>, label int"), 3)
+    assert laid.dtypes == [("fv", "vector"), ("y", "double")]
+    assert sorted((*r.fv, r.y) for r in laid.collect()) == [(float(i), 2.0, float(i % 3)) for i in range(9)]
+
+
 def test_population_forests_differ(spark, small_dir):
     nodes = tj.train_population(spark, small_dir, ForestParams(num_trees=3, max_depth=3),
                                 num_forests=2).collect()
