@@ -147,15 +147,25 @@ def _hits() -> list[Column]:
     return [F.count(F.lit(1)).alias("flows"), F.count_if(F.col("label") == F.col("prediction")).alias("correct")]
 
 
+def flows_by_day(flows: DataFrame) -> DataFrame:
+    """``features``, ``label`` and UTC ``day`` of arrival of the valid flows, stored in a folder for each day.
+
+    Who asks for some days reads only those."""
+    spark = flows.sparkSession
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / 86_400).cast("int"))
+    found = valid_flows(flows, ["ingested_at"]).select("features", "label", day.alias("day"))
+    stored = new_output_dir(spark, "flows_by_day")
+    found.write.partitionBy("day").parquet(stored)
+    return spark.read.schema(found.schema).parquet(stored)
+
+
 def evaluate_next_day(spark: SparkSession, base_dir: str, params: ForestParams = ForestParams()) -> DataFrame:
     """For each day but the first: how a forest trained on all earlier arrivals predicts its flows.
 
     Days are UTC days of arrival. ``new_class_flows`` have a class that no training flow has;
     ``new_class_flagged`` of them are predicted as some attack rather than as benign."""
     checkpoint_dir(spark)
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / 86_400).cast("int"))
-    examples = (valid_flows(read_table(spark, base_dir, "flows"), ["ingested_at"])
-                .select("features", "label", day.alias("day")).checkpoint())
+    examples = flows_by_day(read_table(spark, base_dir, "flows"))
     classes: dict = {}
     for r in examples.groupBy("day", "label").count().collect():
         classes.setdefault(r["day"], {})[r["label"]] = r["count"]

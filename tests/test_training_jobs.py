@@ -100,6 +100,14 @@ def test_grid_has_a_row_for_each_setting(spark, small_dir):
     assert all(0.5 < r.accuracy <= 1 for r in rows)
 
 
+def test_flows_by_day_read_only_the_days_asked_for(spark):
+    rows = [(i, [1.0] * 20, i % 2, datetime(2026, 3, 2 + i % 3, 23, 59, tzinfo=timezone.utc)) for i in range(9)]
+    flows = spark.createDataFrame(rows + rows[:1], "flow_id bigint, features array<double>, label int, ingested_at timestamp")
+    one = tj.flows_by_day(flows).where(F.col("day") == date(2026, 3, 3))
+    assert sorted(r.label for r in one.collect()) == [0, 1, 1]
+    assert "PartitionFilters: [isnotnull(day" in one._jdf.queryExecution().executedPlan().toString()
+
+
 def test_next_day_laws(spark, small_dir):
     rows = sorted(tj.evaluate_next_day(spark, small_dir, ForestParams(num_trees=2, max_depth=3)).collect())
     assert all(a.train_flows + a.flows == b.train_flows for a, b in zip(rows, rows[1:]))
